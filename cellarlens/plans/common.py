@@ -1,10 +1,22 @@
-"""Shared inputs of the jobs: raw feeds, the summary and its populations."""
+"""Shared inputs of the jobs: raw feeds, the summary and its populations.
+
+The summary is rebuilt from the raw feeds on every run.  Tables derived from
+it deterministically (modelling rows, tiers, splits, scorecard) are stored
+under the shared folder keyed by the summary's content fingerprint, so the
+many jobs that start from them read a small Parquet table instead of
+re-deriving it, and a changed summary automatically gets fresh copies.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.config import ensure_checkpoint_dir
+from cellarlens.config import ensure_checkpoint_dir, shared_dir
+from cellarlens.ml.bundle import fingerprint
+from cellarlens.operators import labels as L
 from cellarlens.operators import summary as S
 from cellarlens.sources.raw import RawTables
 
@@ -14,16 +26,35 @@ def raw(spark: SparkSession, data_dir: str) -> RawTables:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used for small derived tables that later steps read several times
-    (the summary, the modelling rows), so each reuse is a cheap scan instead
-    of a recomputation from the raw lines.
-    """
+    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def derived(spark: SparkSession, kind: str, key: str,
+            build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the stored table ``kind`` for source ``key``, building it once.
+
+    Each writer uses its own sub-folder and publishes it with a marker file
+    only after the write has committed, so concurrent jobs never read a
+    half-written table.
+    """
+    root = shared_dir(spark, "cellarlens", "derived", f"{kind}-{key}")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    rpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = rpath.getFileSystem(conf)
+    if fs.exists(rpath):
+        done = sorted(s.getPath().getName() for s in fs.listStatus(rpath)
+                      if s.getPath().getName().startswith("_DONE_"))
+        if done:
+            return spark.read.parquet(f"{root}/{done[0][len('_DONE_'):]}")
+    uid = uuid.uuid4().hex
+    build().write.mode("overwrite").parquet(f"{root}/{uid}")
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root}/_DONE_{uid}"), True).close()
+    return spark.read.parquet(f"{root}/{uid}")
+
+
 def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = raw(spark, data_dir)
     return S.vendor_sales_summary(t.purchases, t.purchase_prices,
@@ -35,16 +66,37 @@ def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(build_summary(spark, data_dir))
 
 
+def summary_key(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    summ = summary(spark, data_dir)
+    return summ, fingerprint(summ)
+
+
 def profitable(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.profitable_rows(summary(spark, data_dir))
 
 
 def modelling_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(modelling rows, their thresholds row), both materialised."""
-    summ = summary(spark, data_dir)
-    thr = materialize(S.modelling_thresholds(summ))
-    return materialize(S.modelling_rows(summ, thr)), thr
+    """(modelling rows, their thresholds row: turnover cap and quartile edges)."""
+    summ, key = summary_key(spark, data_dir)
+    thr = derived(spark, "modelling_thresholds", key,
+                  lambda: S.modelling_thresholds(summ))
+    rows = derived(spark, "modelling_rows", key, lambda: S.modelling_rows(summ, thr))
+    return rows, thr
 
 
 def modelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling_parts(spark, data_dir)[0]
+
+
+def tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelling rows with CompositeScore and PerformanceCategory."""
+    summ, key = summary_key(spark, data_dir)
+    return derived(spark, "performance_tiers", key,
+                   lambda: L.performance_tiers(modelling(spark, data_dir)))
+
+
+def keyed(spark: SparkSession, data_dir: str, kind: str,
+          build: Callable[[], DataFrame]) -> DataFrame:
+    """A stored table derived from the summary of ``data_dir``."""
+    _, key = summary_key(spark, data_dir)
+    return derived(spark, kind, key, build)

@@ -86,12 +86,12 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    tiers = common.materialize(L.performance_tiers(common.modelling(spark, data_dir)))
+    tiers = common.tiers(spark, data_dir)
     return P.box_stats(tiers, ["ProfitMargin", "StockTurnover"], "PerformanceCategory")
 
 
 def tier_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    tiers = common.materialize(L.performance_tiers(common.modelling(spark, data_dir)))
+    tiers = common.tiers(spark, data_dir)
     out = P.group_medians(tiers, "PerformanceCategory",
                           {"median_margin": "ProfitMargin",
                            "median_turnover": "StockTurnover"})
