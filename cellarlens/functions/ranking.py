@@ -99,9 +99,14 @@ def ordered_positions(df: DataFrame, order: Sequence[Column],
 
 def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
             name: str = "column_name", value: str = "value") -> DataFrame:
-    """Stack numeric columns into (by..., column_name, value double) rows."""
-    pairs = [F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value))
-             for c in columns]
+    """Stack numeric columns into (by..., column_name, value double) rows.
+
+    NaN is treated as missing, like NULL.
+    """
+    def num(c):
+        x = F.col(c).cast("double")
+        return F.when(~F.isnan(x), x)
+    pairs = [F.struct(F.lit(c).alias(name), num(c).alias(value)) for c in columns]
     return (df.select(*by, F.explode(F.array(*pairs)).alias("_kv"))
             .select(*by, f"_kv.{name}", f"_kv.{value}"))
 

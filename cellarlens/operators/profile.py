@@ -184,31 +184,32 @@ def value_counts(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFram
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair of columns.
 
-    All co-moments come from one aggregation pass; r is NULL with fewer than
-    two complete rows or a constant column.
+    Each row emits one (pair, a, b) record per unordered column pair; one
+    grouped aggregation then yields every pair's co-moments with map-side
+    partial aggregation.  r is NULL with fewer than two complete rows or a
+    constant column.
     """
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        aggs += [F.regr_count(a, b).alias(f"n_{i}_{j}"),
-                 F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(a, b).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(a, b).alias(f"syy_{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        n, sxy, sxx, syy = (F.col(f"{k}_{i}_{j}") for k in ("n", "sxy", "sxx", "syy"))
-        valid = (n >= 2) & (sxx > 0) & (syy > 0)
-        if i == j:
-            r = F.when(valid, F.lit(1.0))
-        else:
-            r = F.when(valid, F.least(F.lit(1.0), F.greatest(
-                F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        rows.append([F.lit(columns[i]), F.lit(columns[j]), r])
-        if i != j:
-            rows.append([F.lit(columns[j]), F.lit(columns[i]), r])
-    return _stack(wide, rows, ["col_a", "col_b", "r"])
+    structs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                        F.col(columns[i]).cast("double").alias("a"),
+                        F.col(columns[j]).cast("double").alias("b"))
+               for i, j in pairs]
+    long_df = df.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
+    mom = long_df.groupBy("i", "j").agg(
+        F.regr_count("a", "b").alias("n"), F.regr_sxy("a", "b").alias("sxy"),
+        F.regr_syy("a", "b").alias("sxx"), F.regr_sxx("a", "b").alias("syy"))
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(valid & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
+                                              F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    mom = mom.select("i", "j", r.alias("r"))
+    both = mom.unionByName(mom.where(F.col("i") != F.col("j"))
+                           .select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
+    spark = df.sparkSession
+    names = spark.createDataFrame(list(enumerate(columns)), "k int, name string")
+    out = (both.join(F.broadcast(names.withColumnRenamed("k", "i").withColumnRenamed("name", "col_a")), "i")
+           .join(F.broadcast(names.withColumnRenamed("k", "j").withColumnRenamed("name", "col_b")), "j"))
+    return out.orderBy("i", "j").select("col_a", "col_b", "r")
 
 
 def equal_width_histogram(long_df: DataFrame, bins: int,
