@@ -64,3 +64,25 @@ def default_partitions(spark: SparkSession) -> int:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in ("1", "true", "yes")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Arrow-batched Python steps (isolation forest, Shapley values, t tails)
+    run functions defined here; workers import them by module name.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = tempfile.mkdtemp(prefix="cellarlens-pkg-")
+    archive = shutil.make_archive(os.path.join(base, "cellarlens"), "zip",
+                                  os.path.dirname(pkg_dir), "cellarlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.config import ensure_checkpoint_dir, shared_dir
+from cellarlens.config import ensure_checkpoint_dir, shared_dir, ship_package
 from cellarlens.ml.bundle import fingerprint
 from cellarlens.operators import labels as L
 from cellarlens.operators import summary as S
@@ -22,6 +22,7 @@ from cellarlens.sources.raw import RawTables
 
 
 def raw(spark: SparkSession, data_dir: str) -> RawTables:
+    ship_package(spark)
     return RawTables(spark, data_dir)
 
 
