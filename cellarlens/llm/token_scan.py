@@ -44,7 +44,7 @@ def document_token_counts(spark: SparkSession, path: str, end_id: int, width: in
     # The scan sees one row for each block: its last end and its number of ends.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     is_last = F.lead("block").over(Window.partitionBy("file").orderBy("block")).isNull()
-    scanned = (found.withColumn("before", F.coalesce(F.max(F.element_at(F.col("ends"), F.lit(-1))).over(earlier), F.lit(-1)))
+    scanned = (found.withColumn("before", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)))
                .withColumn("documents", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
                .withColumn("is_last", is_last))
     last_end = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.col("before"))
