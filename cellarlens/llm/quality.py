@@ -102,7 +102,7 @@ def fit(texts: pa.Array, classes: np.ndarray, share_good: float, epochs: int = 8
     return QualityModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float64), float(offset[1] - offset[0] + prior))
 
 
-def train_quality_model(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> QualityModel:
+def train_quality_model(documents: DataFrame, labels: DataFrame, per_class: int = 1500) -> QualityModel:
     """Fit a model on ``labels`` (``doc_id``, ``quality`` 0 or 1) joined to ``documents``.
 
     At most ``per_class`` labelled documents of each class are read, those with the smallest hash of their

@@ -10,9 +10,12 @@ Steps:
 
 1. A count sketch of fixed size, filled from all documents, estimates how frequent each shingle is.
 2. Every document writes its prefix.  Documents with equal sets go on as one.
-3. Documents that share a prefix element hang on the smallest of them, which costs one edge for each
+3. The index of prefixes tells how many documents hold each element.  As a pair shares k elements, it still
+   shares one when each document leaves out its k - 1 most frequent ones.  This frees documents that only
+   have a common passage.
+4. Documents that then share an element hang on the smallest of them, which costs one edge for each
    instead of all pairs; the components of these edges are the candidate groups.
-4. Inside a group, blocks of documents meet each other.  A pair that shares enough prefix elements is
+5. Inside a group, blocks of documents meet each other.  A pair that shares enough prefix elements is
    verified on the whole sets.  A block hands on only a spanning forest of the links it found.
 """
 
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cellarlens.llm.blocks import block_pairs, spanning_forest
 from cellarlens.llm.components import connected_components
+from cellarlens.llm.membership import possible_members
 from cellarlens.llm.storage import stored
 from cellarlens.llm.words import shingle_sets, text_slices
 
@@ -36,7 +40,6 @@ SKETCH_BITS = 22
 _PART = 1 << 16
 #: Verifying one candidate costs about as much as reading this many entries of the prefix index.
 _VERIFY_COST = 8
-_LONGEST_MATCH = 8
 #: A frequent shingle's documents are dealt to one more task for each this many of them.
 _HOT = 50_000
 #: Documents of a candidate group that are compared in one task.
@@ -47,6 +50,18 @@ def _cells(values: np.ndarray) -> np.ndarray:
     return (values & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.int64)
 
 
+def _packed(part: int, counts: np.ndarray) -> pa.RecordBatch:
+    """A part of a sketch, with its bytes in order of weight, as most counters are small."""
+    planes = counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.record_batch({"part": pa.array([part], pa.int32()),
+                            "counts": pa.array([pa.compress(planes, codec="zstd", asbytes=True)])})
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * _PART, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+
+
 def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
     """Upper estimates of the number of documents that hold a shingle, by the low bits of its hash.
 
@@ -60,26 +75,30 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
                 sketch += np.bincount(_cells(np.concatenate(sets)), minlength=len(sketch)).astype(np.uint32)
         for k, part in enumerate(sketch.reshape(-1, _PART)):
             if part.any():
-                yield pa.record_batch({"part": pa.array([k], pa.int32()), "counts": pa.array([part.tobytes()])})
+                yield _packed(k, part)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, part in zip(batch["part"].to_pylist(), batch["counts"]):
-                counts = np.frombuffer(part.as_buffer(), np.uint32)
-                sums[k] = sums[k] + counts if k in sums else counts
+            for k, part in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                sums[k] = sums.get(k, 0) + _unpacked(part)
         for k, counts in sums.items():
-            yield pa.record_batch({"part": pa.array([k], pa.int32()), "counts": pa.array([counts.tobytes()])})
+            yield _packed(k, counts)
 
     schema = "part int, counts binary"
     parts = (documents.select("text").mapInArrow(count, schema)
              .repartition(16, "part").mapInArrow(add, schema).toArrow())
-    sketch = np.zeros((1 << SKETCH_BITS) // _PART * _PART, np.uint32)
+    sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
     for k, part in zip(parts["part"].to_pylist(), parts["counts"].to_pylist()):
-        sketch[k * _PART:(k + 1) * _PART] = np.frombuffer(part, np.uint32)
+        sketch[k * _PART:(k + 1) * _PART] = _unpacked(part)
     return sketch
 
 
+def least_match(n: int) -> int:
+    """The smallest k that a set of ``n`` elements may choose; it doesn't fall as ``n`` grows."""
+    return 1 + n // 12
+
+
 def prefix(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """A set's k-match prefix: its elements from rare to frequent, their estimated counts, and k.
 
@@ -92,7 +111,8 @@ def prefix(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> tuple[np.n
     counts = sketch[_cells(shingles)]
     order = np.argsort((counts.astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint64(32)), kind="stable")
     needed = -(-percent * n // 100)
-    ks = np.arange(1, min(_LONGEST_MATCH, needed) + 1)
+    least = least_match(n)
+    ks = np.arange(least, min(least + least // 4, needed) + 1)
     entries = np.cumsum(counts[order].astype(np.float64) - 1)[n - needed + ks - 1]
     k = int(ks[np.argmin(entries * (1 + _VERIFY_COST / ks))])
     taken = order[:n - needed + k]
@@ -100,15 +120,20 @@ def prefix(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> tuple[np.n
 
 
 def _profiles(documents: DataFrame, sketch, size: int, percent: int) -> DataFrame:
-    """Per row: set size, digest of the set, and the prefix elements that other documents may hold."""
+    """Per row: set size, digest of the set, and the prefix elements that other documents may hold.
+
+    ``spare`` is the number of shared elements that can be left out without losing a partner.
+    """
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, after, data, offsets in text_slices(batch["text"], 1 << 22):
-                sizes, digests, tokens, parts = [], [], [], []
+                sizes, spare, digests, tokens, parts = [], [], [], [], []
                 for s in shingle_sets(data, offsets, size):
                     kept, counts, _ = prefix(s, sketch.value, percent)
                     shared = counts > 1
                     sizes.append(len(s))
+                    # No partner is smaller than this share of the set, so none chose a smaller k.
+                    spare.append(least_match(-(-percent * len(s) // 100)) - 1)
                     digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                     tokens.append(kept[shared].view(np.int64))
                     parts.append((counts[shared] // _HOT).astype(np.int32))
@@ -116,12 +141,13 @@ def _profiles(documents: DataFrame, sketch, size: int, percent: int) -> DataFram
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(first, after - first),
                     "n_shingles": pa.array(sizes, pa.int64()),
+                    "spare": pa.array(spare, pa.int32()),
                     "digest": pa.array(digests, pa.binary()),
                     "tokens": pa.ListArray.from_arrays(ends, np.concatenate(tokens)),
                     "parts": pa.ListArray.from_arrays(ends, np.concatenate(parts))})
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        profile, "doc_id long, n_shingles long, digest binary, tokens array<long>, parts array<int>")
+        profile, "doc_id long, n_shingles long, spare int, digest binary, tokens array<long>, parts array<int>")
 
 
 def _hang(entries: DataFrame, *key: str) -> DataFrame:
@@ -131,11 +157,17 @@ def _hang(entries: DataFrame, *key: str) -> DataFrame:
 
 def _candidate_edges(prefixes: DataFrame) -> DataFrame:
     """(a, b) for documents that share a prefix element, each with one document of the element."""
-    entries = (prefixes.select("doc_id", F.explode(F.arrays_zip("tokens", "parts")).alias("t"))
-               .select("doc_id", F.col("t.tokens").alias("token"), F.col("t.parts").alias("parts")))
-    # A frequent element is dealt by document, and then the smallest documents of its parts meet.
-    dealt = _hang(entries.withColumn("part", F.when(F.col("parts") > 0, F.pmod(F.xxhash64("doc_id"), F.col("parts") + 1))
-                                     .otherwise(0)), "token", "part")
+    entries = (prefixes.select("doc_id", "spare", F.explode(F.arrays_zip("tokens", "parts")).alias("t"))
+               .select("doc_id", "spare", F.col("t.tokens").alias("token"), F.col("t.parts").alias("parts")))
+    # A frequent element is dealt by document, and in the end the smallest documents of its parts meet.
+    entries = entries.withColumn(
+        "part", F.when(F.col("parts") > 0, F.pmod(F.xxhash64("doc_id"), F.col("parts") + 1)).otherwise(0).cast("int"))
+    entries = entries.withColumn("held", F.count("*").over(Window.partitionBy("token", "part"))).where("held > 1")
+    # The order of elements must not depend on the part.
+    frequency = F.when(F.col("parts") == 0, F.col("held"))
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("parts"), frequency.desc(), F.desc("token"))
+    entries = entries.withColumn("rank", F.row_number().over(frequent_first)).where("rank > spare")
+    dealt = _hang(entries.select("doc_id", "token", "parts", "part"), "token", "part")
     hubs = dealt.where("parts > 0").select("token", F.col("hub").alias("doc_id")).distinct()
     return (dealt.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
             .unionByName(_hang(hubs, "token").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
@@ -161,8 +193,12 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
-def _verified_edges(groups: DataFrame, sketch, size: int, percent: int) -> DataFrame:
+def _verified_edges(groups: DataFrame, documents: DataFrame, sketch, size: int, percent: int) -> DataFrame:
     """Links between documents of a candidate group, as a forest for each pair of blocks."""
+    meetings = block_pairs(groups, ["component"], "doc_id", BLOCK)
+    may_meet = possible_members(groups.select("doc_id"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(may_meet("doc_id"))
+
     def verify(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         texts = table["text"].chunk(0)
@@ -184,7 +220,7 @@ def _verified_edges(groups: DataFrame, sketch, size: int, percent: int) -> DataF
             edges = [(ids[low[i]], ids[high[j]]) for i, j in spanning_forest(linked)]
         return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
-    return (block_pairs(groups.select("component", "doc_id", "text"), ["component"], "doc_id", BLOCK)
+    return (meetings.join(texts, "doc_id").select("component", "low", "high", "block", "doc_id", "text")
             .groupBy("component", "low", "high").applyInArrow(verify, "a long, b long"))
 
 
@@ -202,11 +238,13 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     profiles = stored(_profiles(documents, sketch, size, percent), "shingle-profiles")
     usable = profiles.where("doc_id is not null and n_shingles > 0")
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    members = usable.join(classes, "digest")
-    first = members.where("doc_id = first_id").select("doc_id", "tokens", "parts")
-    groups = connected_components(_candidate_edges(first)).withColumnRenamed("node", "doc_id")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(groups, "doc_id")
-    copies = members.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    links = connected_components(_verified_edges(texts, sketch, size, percent).unionByName(copies))
+    copies = (usable.select("digest", "doc_id").join(classes, "digest").where("doc_id <> first_id")
+              .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
+    first = classes.select(F.col("first_id").alias("doc_id"))
+    may_be_first = possible_members(first)
+    groups = (connected_components(_candidate_edges(usable.where(may_be_first("doc_id"))))
+              .withColumnRenamed("node", "doc_id").join(first, "doc_id", "left_semi"))
+    groups = stored(groups, "candidate-groups")
+    links = connected_components(_verified_edges(groups, documents, sketch, size, percent).unionByName(copies))
     return (profiles.select("doc_id", "n_shingles").join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
