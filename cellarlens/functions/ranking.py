@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarlens.config import default_partitions
+from cellarlens.sources.tables import stored
 
 
 def _bucketed(df: DataFrame, order: Sequence[Column], by: Sequence[str],
@@ -38,8 +39,10 @@ def _bucketed(df: DataFrame, order: Sequence[Column], by: Sequence[str],
     spark = df.sparkSession
     n_parts = partitions or default_partitions(spark)
     by_cols = [F.col(b) for b in by]
-    ranged = (df.repartitionByRange(n_parts, *by_cols, *order)
-              .withColumn("_bucket", F.spark_partition_id()))
+    # Stored, so that the buckets' rows and sizes come from the same cut: a second range shuffle would
+    # sample other boundaries.
+    ranged = stored(df.repartitionByRange(n_parts, *by_cols, *order)
+                    .withColumn("_bucket", F.spark_partition_id()), "ranged")
     w_val = F.col(weight) if weight else F.lit(1).cast("long")
     in_bucket = Window.partitionBy(*by_cols, F.col("_bucket")).orderBy(*order)
     ranged = ranged.withColumn(

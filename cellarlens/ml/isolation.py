@@ -52,7 +52,7 @@ def tree_samples(df: DataFrame, features: Sequence[str], key_cols: Sequence[str]
     """(tree, features...) rows: for each tree a seeded sample of ``psi`` rows."""
     if n <= 0:
         return df.select(F.lit(0).alias("tree"), *features).limit(0)
-    rate = min(1.0, (psi + 4.0 * math.sqrt(psi) + 16.0) / n)
+    rate = min(1.0, (psi + 9.0 * math.sqrt(psi) + 40.0) / n)
     keyed = df.select(*features, F.xxhash64(*[F.col(c) for c in key_cols]).alias("_key"))
     picked = keyed.withColumn("tree", F.explode(F.filter(
         F.sequence(F.lit(0), F.lit(n_trees - 1)),

@@ -1,7 +1,7 @@
 """Seeded train / test splits that do not depend on partitioning.
 
 Rows are ordered by a seeded 64-bit hash of their identity columns (ties by
-the columns themselves) and the first ``ceil(test_fraction * n)`` positions
+all columns) and the first ``ceil(test_fraction * n)`` positions
 form the test set.  The stratified variant gives each class its share by
 largest remainders and takes the first positions within each class.
 Positions come from the distributed ordering helper, so no class is
@@ -21,7 +21,8 @@ from cellarlens.functions.ranking import attach_row, ordered_positions
 
 def _order(df: DataFrame, keys: Sequence[str], seed: int):
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    return [h.asc()] + [F.col(k).asc_nulls_first() for k in keys]
+    others = [c for c in df.columns if c not in keys]
+    return [h.asc()] + [F.col(k).asc_nulls_first() for k in [*keys, *others]]
 
 
 def split_plain(df: DataFrame, keys: Sequence[str], seed: int = 42,

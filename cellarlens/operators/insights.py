@@ -191,8 +191,9 @@ def margin_welch_test(profitable: DataFrame, alpha: float = 0.05) -> DataFrame:
                    for c in ("top", "low") for f in ("n", "mean", "var")])
     a = F.col("var_top") / F.col("n_top")
     b = F.col("var_low") / F.col("n_low")
-    t = (F.col("mean_top") - F.col("mean_low")) / F.sqrt(a + b)
-    dof = (a + b) * (a + b) / (a * a / (F.col("n_top") - 1) + b * b / (F.col("n_low") - 1))
+    t = F.try_divide(F.col("mean_top") - F.col("mean_low"), F.sqrt(a + b))
+    dof = F.try_divide((a + b) * (a + b), F.try_divide(a * a, F.col("n_top") - 1)
+                       + F.try_divide(b * b, F.col("n_low") - 1))
     out = wide.select("n_top", "n_low", "mean_top", "mean_low",
                       t.alias("t_stat"), dof.alias("df"))
     out = out.withColumn("p_value", t_two_sided_p(F.col("t_stat"), F.col("df")))

@@ -75,7 +75,9 @@ def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         b = risk_bundle(spark, data_dir)
         tiers = common.tiers(spark, data_dir)
         flagged = L.rule_risk_flags(tiers, b.thresholds)
-        return anomaly_scores(b, flagged)
+        scored = anomaly_scores(b, flagged)
+        last = ["RiskFlag_IsoForest", "AnomalyScore"]
+        return scored.select(*[c for c in scored.columns if c not in last], *last)
     return common.keyed(spark, data_dir, "dashboard_dataset", build)
 
 

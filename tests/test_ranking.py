@@ -70,3 +70,13 @@ def test_positions_are_a_permutation_in_order(spark):
         assert sorted(part.position) == list(range(1, len(part) + 1))
         s = part.sort_values("position")
         assert (np.diff(s.x.to_numpy()) <= 0).all()
+
+
+def test_positions_of_wide_tables_are_complete(spark, tmp_path):
+    n = 300_000
+    wide = spark.range(n).select(F.xxhash64("id").alias("key"), F.col("id").alias("other"))
+    placed = R.ordered_positions(wide, [F.col("key").asc()])
+    placed.write.parquet(str(tmp_path / "placed"))
+    got = spark.read.parquet(str(tmp_path / "placed")).agg(
+        F.count_distinct("position"), F.min("position"), F.max("position"), F.count_distinct("other")).first()
+    assert tuple(got) == (n, 1, n, n)

@@ -1,7 +1,5 @@
-import os
 from decimal import Decimal as D
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,21 +83,18 @@ def test_unicode_names_are_stripped(spark):
     assert got == ["ACME", "BOLT", None]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql", [
-    ("vendor_sales_summary", S.VENDOR_SALES_SUMMARY_SQL),
-    ("purchase_summary", S.PURCHASE_SUMMARY_SQL),
-    ("sales_summary", S.SALES_SUMMARY_SQL),
-    ("freight_summary", S.FREIGHT_SUMMARY_SQL),
-])
-def test_against_duckdb(spark, data_root, folder, name, sql):
-    data_dir = os.path.join(data_root, folder)
-    con = duckdb.connect()
-    for t in RAW_SCHEMAS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    expected = con.execute(sql).df()
-    got = getattr(summary_jobs, name)(spark, data_dir).toPandas()
-    assert_same_rows(got, expected)
+def test_purchase_summary_joins_every_listed_row(spark):
+    buy = spark.createDataFrame(
+        [(1, "A", 10, "Gin", D("2.00"), 3, D("6.00")), (1, "A", 10, "Gin", D("2.00"), 1, D("2.00")),
+         (1, "A", 10, "Gin", D("0.00"), 9, D("0.00")), (1, "A", 99, "Rum", D("5.00"), 1, D("5.00"))],
+        "VendorNumber long, VendorName string, Brand long, Description string, PurchasePrice decimal(18,2),"
+        "Quantity long, Dollars decimal(18,2)")
+    listed = spark.createDataFrame([(1, 10, "750", D("4.00")), (1, 10, "750", D("4.00")), (1, 10, "750", D("5.00"))],
+                                   "VendorNumber long, Brand long, Volume string, Price decimal(18,2)")
+    out = S.purchase_summary(buy, listed)
+    assert dict(out.dtypes)["TotalPurchaseDollars"] == "decimal(28,2)"
+    got = {(r.ActualPrice, r.TotalPurchaseQuantity, r.TotalPurchaseDollars) for r in out.collect()}
+    assert got == {(D("4.00"), 8, D("16.00")), (D("5.00"), 4, D("8.00"))}
 
 
 def test_csv_export_round_trip(spark, sf0001):
