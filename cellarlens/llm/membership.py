@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS = 1 << 27
+_BITS = 1 << 26
 _PER_BITMAP = 1 << 15
 
 
 def possible_members(keys: DataFrame) -> Callable[..., Column]:
     """A test whether the values of some columns may be a row of ``keys``.
 
-    It never misses a row of ``keys``.  Its bitmap takes 16 MB whatever the number of keys; the more keys,
+    It never misses a row of ``keys``.  Its bitmap takes 8 MB whatever the number of keys; the more keys,
     the more other rows pass, so a join must follow.
     """
     def slot(columns) -> Column:

@@ -29,9 +29,9 @@ from cellarlens.llm.words import _BYTE_CODES, _power_tables, mix, text_slices
 
 _GRAM = 32
 #: Bytes of segments that share one index.
-_INDEX_BYTES = 1 << 21
+_INDEX_BYTES = 1 << 19
 #: An anchor with more bytes than this in different segments is split by string.
-_HOT_BYTES = 1 << 25
+_HOT_BYTES = 1 << 21
 
 
 def _prefix_sums(data: np.ndarray) -> np.ndarray:

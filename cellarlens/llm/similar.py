@@ -70,9 +70,9 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
-            sets = [s for _, _, data, offsets in text_slices(batch["text"]) for s in shingle_sets(data, offsets, size)]
-            if sets:
-                sketch += np.bincount(_cells(np.concatenate(sets)), minlength=len(sketch)).astype(np.uint32)
+            for _, _, data, offsets in text_slices(batch["text"]):
+                cells, counts = np.unique(_cells(np.concatenate(shingle_sets(data, offsets, size))), return_counts=True)
+                sketch[cells] += counts.astype(np.uint32)
         for k, part in enumerate(sketch.reshape(-1, _PART)):
             if part.any():
                 yield _packed(k, part)
@@ -126,7 +126,7 @@ def _profiles(documents: DataFrame, sketch, size: int, percent: int) -> DataFram
     """
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, after, data, offsets in text_slices(batch["text"], 1 << 22):
+            for first, after, data, offsets in text_slices(batch["text"], 1 << 19):
                 sizes, spare, digests, tokens, parts = [], [], [], [], []
                 for s in shingle_sets(data, offsets, size):
                     kept, counts, _ = prefix(s, sketch.value, percent)

@@ -11,7 +11,7 @@ import tiktoken
 #: How the vocabulary's tokenizer cuts a text before it merges bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries of the word cache; it is emptied when full, so a worker's memory stays bounded.
-_CACHE_SIZE = 400_000
+_CACHE_SIZE = 150_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
