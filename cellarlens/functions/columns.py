@@ -31,12 +31,6 @@ def strip_unicode(c: str | Column) -> Column:
     return F.regexp_replace(col_(c), _EDGE_SPACE, "")
 
 
-def finite_or_null(c: str | Column) -> Column:
-    """NaN and +/-inf become NULL."""
-    x = col_(c)
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
 def clip_upper(c: str | Column, cap: str | Column) -> Column:
     """min(x, cap) that keeps NULL values NULL (``least`` would skip them)."""
     x = col_(c)

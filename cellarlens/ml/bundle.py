@@ -1,21 +1,27 @@
-"""Model bundles: everything scoring needs, stored together in one folder.
+"""Stored results: model bundles and derived tables that later jobs reuse.
 
 A bundle folder holds MLlib ``PipelineModel`` folders plus small Parquet
 tables (feature order, class names, quartile edges, turnover cap, scaler,
-thresholds, forest nodes, held-out sets).  Bundles are keyed by a
-fingerprint of their training rows, so a job that needs a trained model
-reuses the stored one when the data have not changed and trains otherwise.
+thresholds, forest nodes, held-out sets).  A result is kept under the input,
+the settings and the version it was made with; when any of them changes, the
+next job makes a new one.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlens.config import shared_dir
 
-DONE = "_BUNDLE_DONE"
+#: Raise this when changed code gives other results for the same input and settings.
+VERSION = 2
+_DONE = "_DONE_"
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -26,24 +32,35 @@ def fingerprint(df: DataFrame) -> str:
     return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
 
 
-def registry_dir(spark: SparkSession, kind: str, key: str) -> str:
-    return shared_dir(spark, "cellarlens", "bundles", f"{kind}-{key}")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    p, fs = _fs(spark, f"{folder}/{DONE}")
-    return bool(fs.exists(p))
-
-
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    p, fs = _fs(spark, f"{folder}/{DONE}")
-    fs.create(p, True).close()
+def published(spark: SparkSession, kind: str, source: str, settings: object,
+              write: Callable[[str], None]) -> str:
+    """Folder of the stored result ``kind``; ``write(folder)`` makes it if there is none.
+
+    ``source`` identifies the input, and ``settings`` is all else that decides
+    the result.  Each writer fills its own folder and publishes it with a
+    marker file once it is complete, so jobs that run at the same time neither
+    read half a result nor overwrite each other's.
+    """
+    about = hashlib.sha256(repr((VERSION, settings)).encode()).hexdigest()[:16]
+    root = shared_dir(spark, "cellarlens", "results", f"{kind}-{source}-{about}")
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path_of(root)):
+        names = [status.getPath().getName() for status in fs.listStatus(path_of(root))]
+        done = [name for name in names if name.startswith(_DONE)]
+        if done:
+            return f"{root}/{min(done)[len(_DONE):]}"
+    own = uuid.uuid4().hex
+    write(f"{root}/{own}")
+    fs.create(path_of(f"{root}/{_DONE}{own}"), True).close()
+    return f"{root}/{own}"
+
+
+def trained_model(spark: SparkSession, kind: str, rows: DataFrame, settings: object,
+                  fit: Callable[[], PipelineModel]) -> str:
+    """Folder of a bundle with one ``model``; ``fit()`` trains it if there is none."""
+    return published(spark, kind, fingerprint(rows), settings,
+                     lambda folder: save_model(fit(), folder, "model"))
 
 
 def save_model(model: PipelineModel, folder: str, name: str) -> None:

@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +88,3 @@ def assign(model: KMeansModel, df: DataFrame, mapping: dict[int, int],
         expr = (F.when(F.col("_raw_cluster") == old, F.lit(new)) if expr is None
                 else expr.when(F.col("_raw_cluster") == old, F.lit(new)))
     return pred.withColumn(output, expr.cast("int")).drop("_raw_cluster")
-
-
-def to_array(col: str) -> F.Column:
-    return vector_to_array(col)

@@ -1,25 +1,25 @@
 """Shared inputs of the jobs: raw feeds, the summary and its populations.
 
-The summary is rebuilt from the raw feeds on every run.  Tables derived from
-it deterministically (modelling rows, tiers, splits, scorecard) are stored
-under the shared folder keyed by the summary's content fingerprint, so the
-many jobs that start from them read a small Parquet table instead of
-re-deriving it, and a changed summary automatically gets fresh copies.
+The summary and the tables derived from it (modelling rows, tiers, splits,
+scorecard) are stored under the shared folder, keyed by the state of the feed
+files.  However many steps of a job start from the summary, the feeds are
+read once, and not again until a file changes.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.config import ensure_checkpoint_dir, shared_dir, ship_package
-from cellarlens.ml.bundle import fingerprint
+from cellarlens.config import ensure_checkpoint_dir, ship_package
+from cellarlens.ml.bundle import fingerprint, published
 from cellarlens.operators import labels as L
 from cellarlens.operators import summary as S
 from cellarlens.sources.raw import RawTables
 
+SUMMARY_FEEDS = ("purchases", "purchase_prices", "store_sales", "vendor_invoice")
+
 
 def raw(spark: SparkSession, data_dir: str) -> RawTables:
     ship_package(spark)
@@ -32,28 +32,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def derived(spark: SparkSession, kind: str, key: str,
-            build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the stored table ``kind`` for source ``key``, building it once.
+def feeds_key(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the summary's feeds by the paths, sizes and change times of their files.
 
-    Each writer uses its own sub-folder and publishes it with a marker file
-    only after the write has committed, so concurrent jobs never read a
-    half-written table.
+    No file is opened for it.
     """
-    root = shared_dir(spark, "cellarlens", "derived", f"{kind}-{key}")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    rpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = rpath.getFileSystem(conf)
-    if fs.exists(rpath):
-        done = sorted(s.getPath().getName() for s in fs.listStatus(rpath)
-                      if s.getPath().getName().startswith("_DONE_"))
-        if done:
-            return spark.read.parquet(f"{root}/{done[0][len('_DONE_'):]}")
-    uid = uuid.uuid4().hex
-    build().write.mode("overwrite").parquet(f"{root}/{uid}")
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{root}/_DONE_{uid}"), True).close()
-    return spark.read.parquet(f"{root}/{uid}")
+    ship_package(spark)
+    files = spark.read.format("binaryFile").load(
+        [f"{data_dir.rstrip('/')}/{name}.parquet" for name in SUMMARY_FEEDS])
+    return fingerprint(files.select("path", "length", "modificationTime"))
+
+
+def keyed(spark: SparkSession, data_dir: str, kind: str,
+          build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored table ``kind`` of the feeds in ``data_dir``, built if there is none."""
+    folder = published(spark, kind, feeds_key(spark, data_dir), None,
+                       lambda path: build().write.parquet(path))
+    return spark.read.parquet(folder)
 
 
 def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +58,8 @@ def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor sales summary, materialised."""
-    return materialize(build_summary(spark, data_dir))
-
-
-def summary_key(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    summ = summary(spark, data_dir)
-    return summ, fingerprint(summ)
+    """The stored vendor sales summary."""
+    return keyed(spark, data_dir, "summary", lambda: build_summary(spark, data_dir))
 
 
 def profitable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +68,10 @@ def profitable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modelling_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(modelling rows, their thresholds row: turnover cap and quartile edges)."""
-    summ, key = summary_key(spark, data_dir)
-    thr = derived(spark, "modelling_thresholds", key,
-                  lambda: S.modelling_thresholds(summ))
-    rows = derived(spark, "modelling_rows", key, lambda: S.modelling_rows(summ, thr))
+    thr = keyed(spark, data_dir, "modelling_thresholds",
+                lambda: S.modelling_thresholds(summary(spark, data_dir)))
+    rows = keyed(spark, data_dir, "modelling_rows",
+                 lambda: S.modelling_rows(summary(spark, data_dir), thr))
     return rows, thr
 
 
@@ -91,13 +81,5 @@ def modelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelling rows with CompositeScore and PerformanceCategory."""
-    summ, key = summary_key(spark, data_dir)
-    return derived(spark, "performance_tiers", key,
-                   lambda: L.performance_tiers(modelling(spark, data_dir)))
-
-
-def keyed(spark: SparkSession, data_dir: str, kind: str,
-          build: Callable[[], DataFrame]) -> DataFrame:
-    """A stored table derived from the summary of ``data_dir``."""
-    _, key = summary_key(spark, data_dir)
-    return derived(spark, kind, key, build)
+    return keyed(spark, data_dir, "performance_tiers",
+                 lambda: L.performance_tiers(modelling(spark, data_dir)))

@@ -9,10 +9,10 @@ from cellarlens.ml import bundle as B
 from cellarlens.ml import shap as SH
 from cellarlens.ml import trees as TR
 from cellarlens.ml.features import WIDE15, feature_columns, with_unit_costs
-from cellarlens.operators import labels as L
 from cellarlens.plans import common, model_jobs
 
 SEED = 42
+PRESET = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.8}
 
 
 def _explained_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,23 +24,10 @@ def _explained_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _margin_model_folder(spark: SparkSession, data_dir: str) -> str:
     rows = with_unit_costs(model_jobs.labelled_split(spark, data_dir))
-    folder = B.registry_dir(spark, "archived_margin", B.fingerprint(rows))
-    if not B.is_complete(spark, folder):
-        model = TR.fit_regressor(rows.where(F.col("split_plain") == "train"), WIDE15,
-                                 "ProfitMargin", "gbt", SEED, maxIter=300, maxDepth=6,
-                                 stepSize=0.05, subsamplingRate=0.8)
-        B.save_model(model, folder, "model")
-        B.mark_complete(spark, folder)
-    return folder
-
-
-def _forest_tier_folder(spark: SparkSession, data_dir: str) -> str:
-    model_jobs.forest_tier_classifier(spark, data_dir).count()
-    from cellarlens.ml.split import split_stratified
-    from cellarlens.ml.features import IDENTITY
-    tiers = with_unit_costs(L.performance_tiers_minmax(common.modelling(spark, data_dir)))
-    rows = common.materialize(split_stratified(tiers, IDENTITY, "PerformanceCategory", SEED))
-    return B.registry_dir(spark, "forest_tier", B.fingerprint(rows))
+    train = rows.where(F.col("split_plain") == "train")
+    return B.trained_model(
+        spark, "archived_margin", rows, [WIDE15, SEED, PRESET],
+        lambda: TR.fit_regressor(train, WIDE15, "ProfitMargin", "gbt", SEED, **PRESET))
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +36,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
         m_folder = _margin_model_folder(spark, data_dir)
         margin_trees = SH.read_trees(spark, f"{m_folder}/model/stages/1_" +
                                      _stage_name(spark, f"{m_folder}/model"))
-        f_folder = _forest_tier_folder(spark, data_dir)
+        _, f_folder = model_jobs.forest_tier_bundle(spark, data_dir)
         forest_trees = SH.read_trees(spark, f"{f_folder}/model/stages/1_" +
                                      _stage_name(spark, f"{f_folder}/model"), classes=3)
         margin = SH.explain(rows, WIDE15, margin_trees, "boosted_margin", [""])

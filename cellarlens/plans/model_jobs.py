@@ -1,8 +1,8 @@
 """Model jobs: splits, margin and tier models, evaluation and batch scoring.
 
 Training jobs store a bundle under the shared folder keyed by the training
-rows' fingerprint; evaluation and scoring jobs load that bundle and train
-only when it is missing.
+rows' fingerprint, the features and the model's parameters; evaluation and
+scoring jobs load that bundle and train only when it is missing.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ from cellarlens.plans import common
 
 SEED = 42
 BOOST_PRESET = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1}
+PROFIT_PRESET = {"maxIter": 400, "maxDepth": 6, "stepSize": 0.04, "subsamplingRate": 0.8,
+                 "featureSubsetStrategy": "0.8"}
+FOREST_PRESET = {"numTrees": 200, "maxDepth": 30}
+#: Forests are grown on about this many rows at most.  Their trees have no depth limit that
+#: matters, so this bounds the size of a forest, which every executor holds to explain it.
+FOREST_ROWS = 10_000
 
 
 def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +61,16 @@ class MarginBundle:
 def margin_bundle(spark: SparkSession, data_dir: str) -> MarginBundle:
     rows = labelled_split(spark, data_dir)
     _, thr = common.modelling_parts(spark, data_dir)
-    folder = B.registry_dir(spark, "margin", B.fingerprint(rows))
-    if not B.is_complete(spark, folder):
+
+    def write(folder: str) -> None:
         train = rows.where(F.col("split_plain") == "train")
         model = TR.fit_regressor(train, CORE9, "ProfitMargin", "gbt", SEED, **BOOST_PRESET)
         B.save_model(model, folder, "model")
         B.save_list(spark, CORE9, folder, "feature_order")
         B.save_table(thr, folder, "quartile_edges")
         B.save_table(rows.where(F.col("split_plain") == "test"), folder, "test_set")
-        B.mark_complete(spark, folder)
+
+    folder = B.published(spark, "margin", B.fingerprint(rows), [CORE9, SEED, BOOST_PRESET], write)
     return MarginBundle(folder, B.load_model(folder, "model"),
                         B.load_list(spark, folder, "feature_order"),
                         B.load_table(spark, folder, "quartile_edges"),
@@ -144,8 +151,8 @@ class TierBundle:
 
 def tier_bundle(spark: SparkSession, data_dir: str) -> TierBundle:
     rows = labelled_split(spark, data_dir)
-    folder = B.registry_dir(spark, "tier", B.fingerprint(rows))
-    if not B.is_complete(spark, folder):
+
+    def write(folder: str) -> None:
         train = rows.where(F.col("split_strat") == "train")
         model = TR.fit_one_vs_rest(train, CORE9, "PerformanceCategory", TR.CLASSES,
                                    SEED, **BOOST_PRESET)
@@ -153,7 +160,8 @@ def tier_bundle(spark: SparkSession, data_dir: str) -> TierBundle:
         B.save_list(spark, CORE9, folder, "feature_order")
         B.save_list(spark, TR.CLASSES, folder, "class_names")
         B.save_table(rows.where(F.col("split_strat") == "test"), folder, "test_set")
-        B.mark_complete(spark, folder)
+
+    folder = B.published(spark, "tier", B.fingerprint(rows), [CORE9, SEED, BOOST_PRESET], write)
     return TierBundle(folder, B.load_model(folder, "model"),
                       B.load_list(spark, folder, "feature_order"),
                       B.load_list(spark, folder, "class_names"),
@@ -203,15 +211,19 @@ def _wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_unit_costs(labelled_split(spark, data_dir))
 
 
+def bounded_rows(train: DataFrame, most: int = FOREST_ROWS) -> DataFrame:
+    """All of ``train``, or about ``most`` of its rows chosen by a hash if there are more."""
+    n = train.count()
+    return train if n <= most else train.where(F.pmod(F.xxhash64(*train.columns), F.lit(n)) < most)
+
+
 def forest_margin_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _wide_rows(spark, data_dir)
-    folder = B.registry_dir(spark, "forest_margin", B.fingerprint(rows))
-    if not B.is_complete(spark, folder):
-        model = TR.fit_regressor(rows.where(F.col("split_plain") == "train"), WIDE14,
-                                 "ProfitMargin", "forest", SEED, numTrees=200, maxDepth=30,
-                                 featureSubsetStrategy="all", minInstancesPerNode=1)
-        B.save_model(model, folder, "model")
-        B.mark_complete(spark, folder)
+    preset = FOREST_PRESET | {"featureSubsetStrategy": "all", "minInstancesPerNode": 1}
+    train = rows.where(F.col("split_plain") == "train")
+    folder = B.trained_model(
+        spark, "forest_margin", rows, [WIDE14, SEED, preset, FOREST_ROWS],
+        lambda: TR.fit_regressor(bounded_rows(train), WIDE14, "ProfitMargin", "forest", SEED, **preset))
     model = B.load_model(folder, "model")
     test = rows.where(F.col("split_plain") == "test")
     return TR.predict(model, test, WIDE14, "predicted").withColumn(
@@ -233,17 +245,22 @@ def model_comparison_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", F.col("n").cast("long"), "mae", "rmse", "r2").orderBy("model")
 
 
+def forest_tier_bundle(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """(rows with min-max tiers and their split, folder of the forest trained on them)."""
+    def build() -> DataFrame:
+        tiers = with_unit_costs(L.performance_tiers_minmax(common.modelling(spark, data_dir)))
+        return SP.split_stratified(tiers, IDENTITY, "PerformanceCategory", SEED)
+    rows = common.keyed(spark, data_dir, "minmax_split", build)
+    preset = FOREST_PRESET | {"featureSubsetStrategy": "sqrt"}
+    train = rows.where(F.col("split_strat") == "train")
+    return rows, B.trained_model(
+        spark, "forest_tier", rows, [WIDE15, SEED, preset, FOREST_ROWS],
+        lambda: TR.fit_forest_classifier(bounded_rows(train), WIDE15, "PerformanceCategory",
+                                         TR.CLASSES, SEED, **preset))
+
+
 def forest_tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    tiers = with_unit_costs(L.performance_tiers_minmax(common.modelling(spark, data_dir)))
-    rows = common.materialize(SP.split_stratified(tiers, IDENTITY, "PerformanceCategory", SEED))
-    folder = B.registry_dir(spark, "forest_tier", B.fingerprint(rows))
-    if not B.is_complete(spark, folder):
-        model = TR.fit_forest_classifier(rows.where(F.col("split_strat") == "train"), WIDE15,
-                                         "PerformanceCategory", TR.CLASSES, SEED,
-                                         numTrees=200, maxDepth=30,
-                                         featureSubsetStrategy="sqrt")
-        B.save_model(model, folder, "model")
-        B.mark_complete(spark, folder)
+    rows, folder = forest_tier_bundle(spark, data_dir)
     model = B.load_model(folder, "model")
     scored = TR.class_probabilities(model, rows.where(F.col("split_strat") == "test"),
                                     WIDE15, TR.CLASSES)
@@ -256,14 +273,10 @@ def gross_profit_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _wide_rows(spark, data_dir).withColumn(
         "_clipped", floor_at(F.col("GrossProfit"), 0.0)).withColumn(
         "_log_target", F.log1p(F.col("_clipped")))
-    folder = B.registry_dir(spark, "gross_profit", B.fingerprint(rows))
-    if not B.is_complete(spark, folder):
-        model = TR.fit_regressor(rows.where(F.col("split_plain") == "train"), PROFIT13,
-                                 "_log_target", "gbt", SEED, maxIter=400, maxDepth=6,
-                                 stepSize=0.04, subsamplingRate=0.8,
-                                 featureSubsetStrategy="0.8")
-        B.save_model(model, folder, "model")
-        B.mark_complete(spark, folder)
+    train = rows.where(F.col("split_plain") == "train")
+    folder = B.trained_model(
+        spark, "gross_profit", rows, [PROFIT13, SEED, PROFIT_PRESET],
+        lambda: TR.fit_regressor(train, PROFIT13, "_log_target", "gbt", SEED, **PROFIT_PRESET))
     model = B.load_model(folder, "model")
     test = TR.predict(model, rows.where(F.col("split_plain") == "test"), PROFIT13, "_log_pred")
     scored = test.withColumn("predicted", F.expm1("_log_pred")).withColumn(

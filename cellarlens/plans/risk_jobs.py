@@ -36,8 +36,8 @@ class RiskBundle:
 
 def risk_bundle(spark: SparkSession, data_dir: str) -> RiskBundle:
     m = common.modelling(spark, data_dir)
-    folder = B.registry_dir(spark, "risk", B.fingerprint(m))
-    if not B.is_complete(spark, folder):
+
+    def write(folder: str) -> None:
         thr = L.rule_thresholds(m)
         scaled, scaler = L.standardize(m, L.RISK_FEATURES)
         scaled = common.materialize(scaled)
@@ -50,7 +50,9 @@ def risk_bundle(spark: SparkSession, data_dir: str) -> RiskBundle:
         B.save_table(thr, folder, "risk_thresholds")
         B.save_table(scaler, folder, "scaler")
         B.save_table(params, folder, "forest_params")
-        B.mark_complete(spark, folder)
+
+    folder = B.published(spark, "risk", B.fingerprint(m),
+                         [L.RISK_FEATURES, N_TREES, MAX_SAMPLES, CONTAMINATION, SEED], write)
     return RiskBundle(folder, B.load_table(spark, folder, "risk_thresholds"),
                       B.load_table(spark, folder, "scaler"),
                       B.load_table(spark, folder, "forest"),
@@ -144,7 +146,6 @@ def score_risk(b: RiskBundle, cands: DataFrame) -> DataFrame:
     out = out.withColumn("rule_flag", F.coalesce(
         (F.col("ProfitMargin") < F.col("_pm")) & (F.col("StockTurnover") < F.col("_st")),
         F.lit(False))).drop("_pm", "_st")
-    feats = ["ProfitMargin", "StockTurnover", "GrossProfit", "ratio"]
     renamed = out.withColumnRenamed("SalestoPurchaseRatio", "_spr") if "SalestoPurchaseRatio" in out.columns else out
     renamed = renamed.withColumn("SalestoPurchaseRatio", F.col("ratio"))
     scored = anomaly_scores(b, renamed)
@@ -155,7 +156,6 @@ def score_risk(b: RiskBundle, cands: DataFrame) -> DataFrame:
         .withColumnRenamed("AnomalyScore", "anomaly_score").drop("RiskFlag_IsoForest")
     n_flags = F.col("rule_flag").cast("int") + F.col("forest_flag").cast("int")
     verdict = F.when(n_flags == 2, "both").when(n_flags == 1, "one").otherwise("neither")
-    del feats
     return scored.withColumn("verdict", verdict)
 
 

@@ -30,8 +30,8 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     feats = _features(spark, data_dir)
-    folder = B.registry_dir(spark, "kmeans", B.fingerprint(feats))
-    if not B.is_complete(spark, folder):
+
+    def write(folder: str) -> None:
         data = K.assemble(feats, Z).cache()
         rows = []
         for k in KS:
@@ -47,7 +47,8 @@ def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
             [(k, i, s, k == chosen) for k, i, s in rows],
             "k int, inertia double, silhouette double, chosen boolean")
         B.save_table(table, folder, "sweep")
-        B.mark_complete(spark, folder)
+
+    folder = B.published(spark, "kmeans", B.fingerprint(feats), [CLUSTER8, KS, SEEDS, SAMPLE, SEED], write)
     return B.load_table(spark, folder, "sweep"), folder
 
 
