@@ -10,13 +10,30 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarlens.schemas import RAW_SCHEMAS
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+#: The comma-separated form of the feeds: a header that must name the declared columns, inner quotes
+#: doubled, line breaks inside quotes, nothing trimmed.  Such a file cannot be cut at line breaks, so
+#: a task reads whole files; a large feed should arrive as a folder of many.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def text_schema(name: str) -> T.StructType:
+    """The columns of a feed, all as text."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_SCHEMAS[name].fields])
+
+
+def field_value(column: str) -> Column:
+    """A text field's value; empty fields and ``NA`` are null."""
+    return F.when(~F.col(column).isin("", "NA"), F.col(column))
+
 
 def read_raw(spark: SparkSession, folder: str, name: str,
              fmt: str = "parquet", **options) -> DataFrame:
@@ -29,14 +46,10 @@ def read_raw(spark: SparkSession, folder: str, name: str,
         # when a writer reorders or widens columns.
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
                           for f in schema.fields])
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option(
-            "ignoreLeadingWhiteSpace", False).option(
-            "ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.format(fmt).load(path)
+        text = spark.read.schema(text_schema(name)).options(**CSV_OPTIONS | options).option("mode", "FAILFAST").csv(path)
+        return text.select([field_value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).options(**options).format(fmt).load(path)
 
 
 @dataclass(frozen=True)
