@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Ranks are first summed in this many slices for each source; only one slice is then looked at by row.
 _SLICES = 4096
+#: One source may hold most rows, so the rows of each meet its targets in this many parts.
+_PARTS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -76,6 +78,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
                .withColumn("_part", F.greatest(rate - F.col("_whole"), F.lit(0.0)))
                .withColumn("_rest", F.greatest(F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0))))
     same_source = F.col("d.source").eqNullSafe(F.col("t.source"))
+    same_part = same_source & (F.pmod("d._code", F.lit(_PARTS)) == F.col("t._split"))
+    split = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("_split")
     slice_of = F.floor(F.col("_chance") * _SLICES).cast("int")
 
     # The slice in which a source's sample ends, and the words it still lacks there.
@@ -89,7 +93,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
             .select("d.*", F.col("_end._slice").alias("_last"), F.col("_end._before").alias("_before")))
 
     # In that slice alone, documents are taken in the order of their Pareto ranks.
-    inside = (light.alias("d").join(ends.alias("t"), same_source).where(slice_of == F.col("_last"))
+    inside = (light.alias("d").join(ends.select("*", split).alias("t"), same_part).where(slice_of == F.col("_last"))
               .select("d.*", "_before", "_rest", pareto_rank(F.col("_chance"), F.col("_part")).alias("_rank")))
     by_rank = Window.partitionBy("source").orderBy("_rank", "_code", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     cut = (inside.withColumn("_reached", F.col("_before") + F.sum("size").over(by_rank) - F.col("size") / 2)
@@ -102,6 +106,6 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
              .when(F.col("_slice") != F.col("_last"), F.col("_slice") < F.col("_last"))
              .otherwise(F.coalesce(F.struct(rank.alias("_rank"), "_code", "doc_id") <= F.col("_cut"), F.lit(False))))
     return (sized.withColumn("_code", code).withColumn("_chance", chance).withColumn("_slice", slice_of).alias("d")
-            .join(ends.alias("t"), same_source, "left")
+            .join(ends.select("*", split).alias("t"), same_part, "left")
             .withColumn("copies", (F.col("_whole") + extra.cast("int")).cast("int"))
             .select("d.*", "source_size", "target", "copies").drop("_code", "_chance", "_slice"))
