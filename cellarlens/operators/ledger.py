@@ -90,8 +90,8 @@ def summary_coverage_audit(summary: DataFrame, purchases: DataFrame, prices: Dat
             F.lit(feed).alias("feed"), times.cast("decimal(12,0)").alias("_times"), "_lines", "_amount")
 
     parts = (outcome("purchases", purchases, "Dollars", prices, pair, F.col("PurchasePrice") > 0)
-             .unionByName(outcome("store_sales", sales.withColumnRenamed("VendorName", "_name")
-                                  .withColumnRenamed("VendorNo", "VendorNumber"), "SalesDollars", summary, pair))
+             .unionByName(outcome("store_sales", sales.withColumnRenamed("VendorNo", "VendorNumber"), "SalesDollars",
+                                  summary, pair))
              .unionByName(outcome("vendor_invoice", invoices, "Freight", summary, ["VendorNumber"])))
     label = F.when(F.col("_times") == 0, "lost").when(F.col("_times") == 1, "once").otherwise("repeated")
     return parts.groupBy("feed", label.alias("outcome")).agg(
