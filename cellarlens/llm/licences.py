@@ -1,87 +1,174 @@
 """Finding the licence of files from their notices, or else from the nearest licensed directory above.
 
-Lines that speak of licensing are compared with templates of licence notices by the cosine of their TF-IDF
-vectors.  A directory has the licence of the licence files that lie in it.
+Three things tell a licence: an ``SPDX-License-Identifier``, a notice anywhere in the text, and the text as a
+whole if it is a licence's full text.  Notices and texts are compared by the cosine of TF-IDF vectors: a notice
+with as many words of the file, wherever its lines break, and a full text with the whole file by pairs of words.
+A directory has the licence of the licence files that lie in it.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
+from importlib import resources
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU_HEADER = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+               "as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+               "any later version.")
+_CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
 #: Usual notices by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "Apache License Version 2.0, January 2004"],
-    "MIT": ["Released under the MIT License", "The MIT License (MIT)",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-2.0": ["Licensed under the GNU General Public License, version 2",
-                "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
-                     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License"],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2", "Licensed under the GPLv2",
+                "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU_HEADER.format("General Public License", 2)],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GPLv3",
+                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU_HEADER.format("General Public License", 3)],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1",
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+                 _GNU_HEADER.format("Lesser General Public License", 2.1)],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3",
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+                 _GNU_HEADER.format("Lesser General Public License", 3)],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3",
+                 "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+                 _GNU_HEADER.format("Affero General Public License", 3)],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", _CC.format("")],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", _CC.format("-ShareAlike")],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", _CC.format("-NoDerivatives")],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", _CC.format("-NonCommercial")],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", _CC.format("-NonCommercial-ShareAlike")],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0", _CC.format("-NonCommercial-NoDerivatives")],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
-#: Every template matches this, so a line that doesn't is no notice.
-_NOTICE = r"(?i)licen[sc]|permission is hereby|redistribution and use|public domain"
-_TERM = r"[a-z]+|\d+(?:\.\d+)*"
+#: Full texts that files also carry in their header; they are looked for like notices.
+_SHORT_TEXTS = {"MIT": "permission is hereby", "BSD-2-Clause": "redistribution and use", "BSD-3-Clause": "redistribution and use"}
+#: A notice has one of these words, and so has a passage that is compared with it.
+_ANCHORS = {"license", "licensed", "hereby", "redistribution", "domain"}
+_NOTICE = r"(?i)licen[sc]|hereby|redistribution|domain"
+#: Words that tell licences apart; a passage must have those of the notice, and the notice's first number.
+_NAMES = {"apache", "mit", "bsd", "gnu", "gplv", "lesser", "affero", "mozilla", "cc", "creative", "sa", "nd", "nc",
+          "sharealike", "noderivatives", "noncommercial", "unencumbered"}
+_TERM = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
+_IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
+#: Two matches whose cosines differ by no more than this are equally good.
+_NEARLY = 0.05
 _LICENCE_FILE = r"(?i)(?:^|/)(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
 
 
-def _template_vectors() -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
-    """(licence, term, weight) rows of unit length for each notice, the terms' IDF, and that of any other term."""
-    notices = [(f"{name} {i}", re.findall(_TERM, text.lower())) for name, texts in TEMPLATES.items()
-               for i, text in enumerate(texts)]
-    held = [term for _, terms in notices for term in set(terms)]
-    idf = {term: math.log((1 + len(notices)) / (1 + held.count(term))) + 1 for term in set(held)}
-    rows = []
-    for name, terms in notices:
-        weights = {term: terms.count(term) * idf[term] for term in set(terms)}
+def _terms(text: str) -> list[str]:
+    """Words and numbers; 2.0 is 2, and both spellings of a licence are one."""
+    return _TERM.findall(re.sub(r"(?<=\d)\.0(?!\.?\d)", "", text.lower()).replace("licence", "license"))
+
+
+class _Vectors:
+    """TF-IDF vectors of unit length for some named lists of terms."""
+
+    def __init__(self, named: list[tuple[str, list]]):
+        held = Counter(term for _, terms in named for term in set(terms))
+        self.idf = {term: math.log((1 + len(named)) / (1 + n)) + 1 for term, n in held.items()}
+        self.unseen = math.log(1 + len(named)) + 1
+        self.rows = [(name, self.vector(terms)) for name, terms in named]
+
+    def vector(self, terms) -> dict:
+        weights = {term: n * self.idf.get(term, self.unseen) for term, n in Counter(terms).items()}
         norm = math.hypot(*weights.values())
-        rows += [(name, term, weight / norm) for term, weight in sorted(weights.items())]
-    return rows, idf, math.log(1 + len(notices)) + 1
+        return {term: weight / norm for term, weight in weights.items()}
+
+
+def _cosine(a: dict, b: dict) -> float:
+    return round(sum(weight * b[term] for term, weight in a.items() if term in b), 9)
+
+
+class LicenceFinder:
+    """Finds the licence that a text names or is."""
+
+    def __init__(self):
+        folder = resources.files(__package__) / "licence_texts"
+        texts = {file.name.removesuffix(".txt"): _terms(file.read_text("utf-8"))
+                 for file in sorted(folder.iterdir(), key=lambda file: file.name) if file.name.endswith(".txt")}
+        self._texts = _Vectors([(name, list(zip(terms, terms[1:]))) for name, terms in texts.items()])
+        notices = [(name, _terms(text)) for name, notices in TEMPLATES.items() for text in notices]
+        for name, opening in _SHORT_TEXTS.items():
+            first = " ".join(texts[name]).index(opening)
+            notices.append((name, " ".join(texts[name])[first:].split(" ")))
+        self._notices = _Vectors(notices)
+        #: By anchor word: licence, vector, words before the anchor, words in all, and the words that must be there.
+        self._by_anchor: dict[str, list] = {}
+        for (name, terms), (_, vector) in zip(notices, self._notices.rows):
+            places = [i for i, term in enumerate(terms) if term in _ANCHORS]
+            telling = {terms[places[0]]}
+            if len(terms) < 100:
+                telling |= _NAMES.intersection(terms) | set([t for t in terms if t[0].isdigit()][:1])
+            for at in places if len(terms) < 20 else places[:1]:
+                self._by_anchor.setdefault(terms[at], []).append((name, vector, at, len(terms), telling))
+
+    def find(self, text: str, least: float) -> tuple[str, float] | None:
+        """The licence and the cosine of its match.
+
+        A file may name the licences of parts that it includes after its own, so of matches that are nearly as
+        good as the best one the first in the text counts.
+        """
+        terms = _terms(text)
+        found = []  # (start, -score, licence)
+        identifier = _IDENTIFIER.search(text)
+        if identifier:
+            found.append((len(_terms(text[:identifier.start()])), -1.0, identifier[1]))
+        seen = set()
+        for place, word in enumerate(terms):
+            for name, vector, before, size, telling in self._by_anchor.get(word, ()):
+                start = max(0, place - before)
+                passage = terms[start:start + size]
+                if telling.issubset(passage):
+                    key = (name, size, *passage)
+                    if key not in seen:
+                        seen.add(key)
+                        found.append((start, -_cosine(self._notices.vector(passage), vector), name))
+        whole = self._texts.vector(zip(terms, terms[1:])) if len(terms) > 1 else {}
+        found += [(0, -_cosine(vector, whole), name) for name, vector in self._texts.rows]
+        best = max(-score for _, score, _ in found)
+        if best < least:
+            return None
+        _, score, name = min(match for match in found if -match[1] >= max(least, best - _NEARLY))
+        return name, -score
 
 
 def notices(files: DataFrame, least: float = 0.7) -> DataFrame:
     """The best matching licence of each file's text: ``path``, ``licence`` and the cosine ``score``.
 
-    Files without a line that reaches ``least`` are left out.  Of equal scores the first name wins.
+    Files without a match that reaches ``least`` are left out.  An SPDX identifier or expression is taken as it
+    is written, with score 1.
     """
-    spark = files.sparkSession
-    rows, idf, unseen = _template_vectors()
-    # A few hundred rows, whatever the input.
-    templates = F.broadcast(spark.createDataFrame(rows, "notice string, term string, weight double"))
-    known = F.broadcast(spark.createDataFrame(sorted(idf.items()), "term string, idf double"))
-    lines = (files.select("path", F.explode(F.filter(F.split("text", r"\R"), lambda line: line.rlike(_NOTICE))).alias("line"))
-             .distinct())
-    terms = (lines.select("path", "line", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(_TERM), F.lit(0))).alias("term"))
-             .groupBy("path", "line", "term").agg(F.count("*").alias("n")).join(known, "term", "left")
-             .withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(unseen))))
-    norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    products = (terms.alias("t").join(templates.alias("m"), "term")
-                .groupBy("path", "line", "notice").agg(F.sum(F.col("t.weight") * F.col("m.weight")).alias("product")))
-    return (products.join(norms, ["path", "line"]).withColumn("score", F.round(F.col("product") / F.col("norm"), 9))
-            .where(F.col("score") >= least).withColumn("licence", F.substring_index("notice", " ", 1))
+    finder = LicenceFinder()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(path.as_py(), *match) for path, text in zip(batch["path"], batch["text"])
+                     if (match := finder.find(text.as_py(), least))]
+            yield pa.record_batch({"path": pa.array([f[0] for f in found], pa.string()),
+                                   "licence": pa.array([f[1] for f in found], pa.string()),
+                                   "score": pa.array([f[2] for f in found], pa.float64())})
+
+    return (files.select("path", "text").where(F.col("text").rlike(_NOTICE))
+            .mapInArrow(find, "path string, licence string, score double")
             .groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("rank"), "licence")).alias("best"))
             .select("path", "best.licence", (-F.col("best.rank")).alias("score")))
 
 
 def _directory(path: Column) -> Column:
-    return F.when(path.contains("/"), F.regexp_replace(path, "/[^/]*$", "")).otherwise("")
+    return F.when(path.contains("/"), F.regexp_replace(path, "/[^/]*$", "")).when(path.isNotNull(), "")
 
 
 def scan_licences(files: DataFrame, least: float = 0.7) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from importlib import resources
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from cellarlens.llm import repeats
 from cellarlens.llm.fingerprints import compare_edits, fingerprint, likeness
-from cellarlens.llm.licences import scan_licences
+from cellarlens.llm.licences import LicenceFinder, scan_licences
 from cellarlens.llm.quality import score_quality, train_quality_model
 from cellarlens.llm.repeats import RunLengthIndex, remove_repeats
 from cellarlens.llm.similar import similar_documents
@@ -201,7 +202,23 @@ def test_licences_come_from_notices_or_directories_above(spark):
     got = {r.path: (r.licence, r.inherited_from) for r in scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got["a/LICENSE"] == ("MIT", None) and got["a/y.py"] == ("Apache-2.0", None)
     assert got["a/b/c/x.py"] == got["a/b/LICENSE.txt"] == got["a/w"] == ("MIT", "a")
-    assert got["ab/z.py"][1] in ("", None) and got[None] == (None, None) and len(got) == len(rows)
+    assert got["COPYING"] == ("GPL-3.0", None) and got["ab/z.py"] == ("GPL-3.0", "")
+    assert got[None] == (None, None) and len(got) == len(rows)
+
+
+def test_licences_of_whole_texts_headers_and_notices_in_longer_lines():
+    finder = LicenceFinder()
+    for file in (resources.files("cellarlens.llm") / "licence_texts").iterdir():
+        text = file.read_text("utf-8")
+        assert finder.find(text, 0.7)[0] == file.name.removesuffix(".txt")
+        assert finder.find("\n".join(f" * {line}" for line in text.split("\n")), 0.7)[0] == file.name.removesuffix(".txt")
+    header = ("# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General\n"
+              "# Public License as published by the Free Software Foundation, either\n# version {} of the License, or later.")
+    for text, licence in [(header.format("", 2), "GPL-2.0"), (header.format("", 3), "GPL-3.0"), (header.format("Lesser ", 3), "LGPL-3.0"),
+                          ("// SPDX-License-Identifier: MIT", "MIT"), ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+                          ("Copyright 2020 Example. This project is released under the MIT License, see the file LICENSE", "MIT")]:
+        assert finder.find(text, 0.7)[0] == licence
+    assert finder.find("Released under the Foo License, not under a licence of the domain", 0.7) is None
 
 
 def test_empty_tables(spark):
