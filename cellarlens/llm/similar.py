@@ -162,7 +162,9 @@ def _candidate_edges(prefixes: DataFrame) -> DataFrame:
     # A frequent element is dealt by document, and in the end the smallest documents of its parts meet.
     entries = entries.withColumn(
         "part", F.when(F.col("parts") > 0, F.pmod(F.xxhash64("doc_id"), F.col("parts") + 1)).otherwise(0).cast("int"))
-    entries = entries.withColumn("held", F.count("*").over(Window.partitionBy("token", "part"))).where("held > 1")
+    entries = entries.withColumn("held", F.count("*").over(Window.partitionBy("token", "part")))
+    # Alone in its part of a frequent element, a document may still have partners in the other parts.
+    entries = entries.where("held > 1 or parts > 0")
     # The order of elements must not depend on the part.
     frequency = F.when(F.col("parts") == 0, F.col("held"))
     frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("parts"), frequency.desc(), F.desc("token"))

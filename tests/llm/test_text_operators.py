@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cellarlens.llm import repeats
+from cellarlens.llm import repeats, similar
 from cellarlens.llm.fingerprints import compare_edits, fingerprint, likeness
 from cellarlens.llm.licences import LicenceFinder, scan_licences
 from cellarlens.llm.quality import score_quality, train_quality_model
@@ -111,6 +111,17 @@ def test_similar_documents_are_those_of_brute_force(spark, texts):
     assert len({r.component_id for r in got}) > 10
 
 
+def test_similar_documents_meet_across_the_parts_of_a_frequent_shingle(spark, monkeypatch):
+    monkeypatch.setattr(similar, "_HOT", 1)
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 60, 2):
+        text = prose(rng, 100)
+        rows += [(i, text), (i + 1, text + " changed")]
+    got = {r.doc_id: r.component_id for r in similar_documents(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_edits_follow_the_order_of_ids(spark, texts):
     rows = sorted(texts, key=lambda r: (r[0] is None, -(r[0] or 0), r[1] is not None, r[1] or ""))
     want = []
