@@ -1,7 +1,8 @@
 """Replacing personal data and secrets by keyed surrogates of the same type and format.
 
 A detected value is rewritten by a keyed permutation of all values of its shape: digits become digits,
-letters become letters of the same case and script, everything else stays.  A permutation never gives two
+letters become letters of the same case and script, everything else stays.  A person's name is replaced
+wherever it occurs in the document that gives it once with a title.  A permutation never gives two
 values the same surrogate, and gives a value the same one wherever it occurs, so people and accounts stay
 distinct and references to them stay linked, without any table of values.
 """
@@ -16,15 +17,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Letters that replace each other: the alphabets of Latin, Greek and Cyrillic, vowels apart from the rest
-#: so that names stay readable.
+def _letters(first: int, last: int) -> str:
+    return "".join(c for c in map(chr, range(first, last + 1)) if c.isalpha())
+
+
+#: Letters that replace each other, by script; in Latin, Greek and Cyrillic vowels are apart from the rest so
+#: that names stay readable.
 _ALPHABETS = (
     "0123456789",
     "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+    "ãõåæøœāēīōūąęěůőűăý", "çñšžčřďťňłśźżćńğşțđ", "άέήίόύώ", "ёіїє", "йґўђјљњћџ",
+    _letters(0x561, 0x586), _letters(0x5D0, 0x5EA), _letters(0x621, 0x63A) + _letters(0x641, 0x64A),
+    _letters(0x904, 0x914), _letters(0x915, 0x939), _letters(0x985, 0x994), _letters(0x995, 0x9B9),
+    _letters(0xB85, 0xB94), _letters(0xB95, 0xBB9), _letters(0xC05, 0xC14), _letters(0xC15, 0xC39),
+    _letters(0xE01, 0xE2E), _letters(0x10D0, 0x10F0),
+    _letters(0x3041, 0x3096), _letters(0x30A1, 0x30FA), _letters(0x4E00, 0x9FA5), _letters(0xAC00, 0xD7A3),
 )
-_CLASS = {c: a for letters in _ALPHABETS for a in dict.fromkeys((letters, letters.upper())) for c in a}
+_CLASS = {c: a for letters in _ALPHABETS
+          for a in dict.fromkeys((letters, letters.upper() if len(letters.upper()) == len(letters) and letters[0] < "\u0590" else letters))
+          for c in a}
+
+#: After these titles a name may also be written without capitals.
+_PLAIN_TITLES = "Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа|Κύριος|Κυρία"
+_MORE_TITLES = ("Mx|Mister|Lady|Lord|Dr|Doctor|Prof|Professor|Herrn|Mademoiselle|Mme|Mlle|Señorita|Sra?|Srta|Doña|Senhora?|Signora?|Dott"
+                "|Доктор|Профессор|Г-н|Г-жа|г-н|г-жа|Δρ")
+_TITLES = f"{_PLAIN_TITLES}|{_MORE_TITLES}"
+#: Vowel signs belong to the letter before them.
+_MARK = r"\u0300-\u036f\u0900-\u0903\u093a-\u094f\u0981-\u0983\u09bc-\u09cd\u0b82-\u0bcd\u0c00-\u0c4d\u0e31-\u0e4e"
+_LOWER = "".join(c for c in map(chr, range(0x61, 0x530)) if c.islower())
+_WORD = rf"[^\W\d_](?:[^\W\d_]|[{_MARK}]|['’](?![{_LOWER}])(?=[^\W\d_]))+"
+_CAPITALISED = rf"(?![{_LOWER}]){_WORD}"
+_INITIALS = rf"(?:(?![{_LOWER}])[^\W\d_]\. ?){{0,3}}"
+#: One to four words with capitals, or of a script that has none.
+_NAME = rf"{_INITIALS}{_CAPITALISED}(?:[ -]{_INITIALS}{_CAPITALISED}){{0,3}}"
 
 _PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
@@ -35,15 +62,19 @@ _PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)"
+    "phone": r"(?<![\w.])\+(?=(?:[ ()./-]{0,3}\d){8,15}(?![ ./-]?\d))\d{1,3}(?:[ ()./-]{0,3}\d{1,12}){1,7}(?!\w)"
+             r"|(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)"
+             r"|(?<![\w.+-])0\d(?:[ .-]\d\d){4}(?![\w-])|(?<![\w.+-])\(?0\d{2,4}\)?[ /-]{1,3}\d{5,8}(?![\w-])"
              r"|(?<![\w.])\+\d{8,15}(?!\w)",
-    "person": r"\b(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа|Κύριος|Κυρία)"
-              r"\b\.? (?P<name>[^\W\d_]{2,30}(?:[ -][^\W\d_]{2,30})?)",
+    "person": rf"\b(?:(?P<plain>{_PLAIN_TITLES})|{_MORE_TITLES})\b\.? (?:(?:{_TITLES})\b\.? ){{0,2}}"
+              rf"(?P<name>{_NAME}|(?(plain){_WORD}(?:[ -]{_WORD})?|(?!)))",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 #: A text without any of these holds no entity; looking for them is much faster than for entities.
-_SIGN = re.compile(r"[@\d]|[Tt]oken|TOKEN|(?i:secret|passw|api[_-]?key|access[_-]?key)"
-                   r"|M(?:rs?|s|iss|adame?|onsieur)\b|Sir|Herr|Frau|Señor|Господин|Госпожа|Κύριος|Κυρία")
+_SIGN = re.compile(r"[@\d]|[Tt]oken|TOKEN|(?i:secret|passw|api[_-]?key|access[_-]?key)" rf"|\b(?:{_TITLES})\b")
+#: Words that often follow a title without being a name.
+_ORDINARY = set("The You And But This That We He She It They If In On At To Of For My Your Is Are Was What When Where Why How "
+                "Do Not No Yes Please Thank Thanks Der Die Das Und Ich Sie Wir Er Es Le La Les Un Une El Los Las Il".split())
 #: A name of one of these endings keeps it, as it often tells the gender.
 _GENDERED_ENDING = re.compile(r"(?:[aoаяηςαο]|ová?|ов|ин)$")
 
@@ -117,15 +148,29 @@ class Surrogates:
         """The text with all entities replaced, and their types."""
         if not text or not _SIGN.search(text):
             return text, []
+        matches = list(_ENTITY.finditer(text))
+        names = {word for match in matches if match["name"] for word in re.findall(_WORD, match["name"])
+                 if not word[0].islower() and word not in _ORDINARY}
+        # Longer names first, so that one that begins another doesn't hide it.
+        mention = names and re.compile(
+            rf"(?<![^\W\d_])(?:{'|'.join(sorted(map(re.escape, names), key=lambda n: (-len(n), n)))})(?![^\W\d_]|[{_MARK}])")
         kinds: list[str] = []
+        out: list[str] = []
 
-        def swap(match: re.Match) -> str:
+        def between(start: int, end: int) -> None:
+            part = text[start:end]
+            out.append(mention.sub(lambda m: self.surrogate("person", m[0]), part) if mention else part)
+
+        done = 0
+        for match in matches:
             kind = match.lastgroup if match.lastgroup in _PATTERNS else next(k for k in _PATTERNS if match[k])
             inner = {"secret": "value", "person": "name"}.get(kind, kind)
             kinds.append(kind)
-            return match[0][:match.start(inner) - match.start()] + self.surrogate(kind, match[inner])
-
-        return _ENTITY.sub(swap, text), kinds
+            between(done, match.start(inner))
+            out.append(self.surrogate(kind, match[inner]))
+            done = match.end(inner)
+        between(done, len(text))
+        return "".join(out), kinds
 
 
 def _is_ip(value: str) -> bool:

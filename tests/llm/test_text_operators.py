@@ -163,6 +163,25 @@ def test_surrogates_keep_type_distinctness_and_references(spark):
     assert (got[3].text, got[4].text, got[5].text) == (None, "nothing here", "")
 
 
+@pytest.mark.parametrize("text, hidden", [
+    # Invented people and numbers.
+    ("Mrs. Anna Petrova called. Petrova said that Anna's sister is well.", ["Anna", "Petrova"]),
+    ("Dr Anna Petrova and Prof. Dr. J. R. Smith", ["Anna", "Petrova", "Smith"]),
+    ("Mr O'Brien: O'Brien", ["O'Brien"]),
+    ("Mr 李伟, 李伟", ["李", "伟"]), ("Mr. राम", ["राम"]),
+    ("call +33 6 12 34 56 78 now", ["12 34 56 78"]), ("call +49 30 1234567 now", ["1234567"]),
+    ("call 06 12 34 56 78 now", ["12 34 56 78"]), ("call 030 1234567 now", ["1234567"])])
+def test_names_and_numbers_leave_no_trace(text, hidden):
+    new, kinds = Surrogates("k").replace(text)
+    assert kinds and not [part for part in hidden if part in new]
+    words, replaced = re.findall(r"[^\W_]+", text), re.findall(r"[^\W_]+", new)
+    assert len(words) == len(replaced) and len(set(zip(words, replaced))) == len(set(words))
+
+
+def test_ordinary_words_after_a_title_stay():
+    assert Surrogates("k").replace("Lord of the rings, Dr who") == ("Lord of the rings, Dr who", [])
+
+
 def test_permutation_has_no_collisions():
     surrogates = Surrogates("k")
     assert len({surrogates.permute("x", f"{i:04d}") for i in range(10_000)}) == 10_000
