@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -43,23 +44,36 @@ class _WordCache(dict):
 
 
 class Encoder:
-    """Encodes texts to the ids that the vocabulary's own tokenizer gives, without special tokens."""
+    """Encodes texts to the ids that the vocabulary's own tokenizer gives, adding no special tokens."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte = _byte_of_symbol()
         ranks = {bytes(byte[c] for c in token): rank
                  for token, rank in spec["model"]["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._words = _WordCache(self._plain)
+        self._added = {content: np.array([i], "<u4").tobytes() for content, i in special.items()}
+        longest_first = sorted(map(re.escape, special), key=len, reverse=True)
+        self._cut = re.compile(f"({'|'.join(longest_first)})") if special else None
 
     def _plain(self, text: str) -> bytes:
         return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of the whole text as little-endian unsigned 32-bit numbers."""
+        """Ids of the whole text as little-endian unsigned 32-bit numbers.
+
+        An added token of the vocabulary that is written out in the text gets its own id.
+        """
+        if not self._cut or not self._cut.search(text):
+            return self.encode_plain(text)
+        return b"".join(self._added[part] if i % 2 else self.encode_plain(part)
+                        for i, part in enumerate(self._cut.split(text)))
+
+    def encode_plain(self, text: str) -> bytes:
+        """As ``encode``, but added tokens in the text are ordinary characters."""
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
             try:

@@ -202,12 +202,13 @@ def test_quality_model_tells_unseen_documents_apart(spark):
 
 def test_encoder_gives_the_tokenizers_ids(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
-    odd = ["  two  spaces ", "a\n b", "tab\t x  y", "it's we'll 's", "½ ² 12 Ⅷ", "<|endoftext|> x", "\n", " ", "é é 漢字 🙂"]
+    reference, plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    odd = ["  two  spaces ", "a\n b", "tab\t x  y", "it's we'll 's", "½ ² 12 Ⅷ", "<|endoftext|> x", "a <|endoftext|><|endoftext|>\n b", "\n", " ", "é é 漢字 🙂"]
     encoder = Encoder(path)
     for text in [*odd, *(t or "" for _, t in texts)]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode_plain(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("width", [2, 4])
