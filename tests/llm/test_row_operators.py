@@ -100,6 +100,20 @@ def test_near_duplicates_find_brute_force_links(spark):
     assert all(r.kept == (r.vec_id == r.component_id) and r.component_id <= r.vec_id for r in got)
 
 
+def test_near_duplicates_with_a_common_direction_are_found(spark):
+    rng = np.random.default_rng(9)
+    common = rng.normal(size=64) * 2
+    centres = common + rng.normal(size=(1500, 64))
+    vectors = np.concatenate([centres, centres + rng.normal(size=centres.shape) * 0.8])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.93
+    np.fill_diagonal(linked, False)
+    assert linked.sum() > 300 and (units @ units.T).mean() > 0.7
+    rows = [(i, 0, v.tolist()) for i, v in enumerate(vectors)]
+    got = near_duplicates(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()
+    assert 0.9 * linked.sum() <= sum(r.n_links for r in got) <= linked.sum()
+
+
 def test_components_of_a_long_path(spark):
     ids = list(range(200))
     random.Random(1).shuffle(ids)
