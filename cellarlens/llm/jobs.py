@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlens.config import ship_package
+from cellarlens.llm.divergence import audit_sources
 from cellarlens.llm.fingerprints import compare_edits
 from cellarlens.llm.mixture import mix_sources
 from cellarlens.llm.neighbours import near_duplicates
 from cellarlens.llm.packing import pack_sequences, tokenized_pieces
+from cellarlens.llm.pieces import decode_pieces, encode_pieces
 from cellarlens.llm.quality import score_quality, train_quality_model
 from cellarlens.llm.repeats import remove_repeats
 from cellarlens.llm.similar import similar_documents
 from cellarlens.llm.surrogates import replace_entities
+from cellarlens.llm.whitening import whiten
 
 #: Key of the surrogates where the environment names none; set your own to keep replacements secret.
 _SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
@@ -81,6 +84,34 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(tokenized_pieces(table(spark, data_dir, "documents"), tokenizer_path()))
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that each source prefers."""
+    return audit_sources(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in steps of 1/256, whitened on four components, and their distance from the mean."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    finite = ~F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    vectors = table(spark, data_dir, "embeddings").where(finite).select("vec_id", steps.alias("steps"))
+    # Wide decimals, as the squares outgrow 64 bits before their sum has to.
+    apart = F.zip_with("steps", "sums", lambda x, s: F.col("n") * x - s)
+    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"),
+                          lambda total, d: (total + d.cast("decimal(19,0)") * d.cast("decimal(19,0)")).cast("decimal(38,0)"))
+    rows = whiten(vectors, "steps").withColumnRenamed("n_distinct", "n").withColumn("deviation", squares.cast("long"))
+    return rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
 # Stages of the corpus pipeline: each takes the documents that the stage before has kept.
 
 def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
