@@ -63,5 +63,16 @@ def split_stratified(df: DataFrame, keys: Sequence[str], label: str, seed: int =
     return out.drop("_pos_strat", "_quota")
 
 
+def with_folds(df: DataFrame, keys: Sequence[str], label: str | None = None, seed: int = 42,
+               folds: int = 5, name: str = "fold") -> DataFrame:
+    """Deal the rows to ``folds`` folds (0, 1, ...) for cross-validation.
+
+    The folds' sizes differ by at most one; with a ``label``, so do the counts of each of
+    its values.  Which rows share a fold depends on the rows and the seed only.
+    """
+    placed = ordered_positions(df, _order(df, keys, seed), by=[label] if label else [], name="_pos")
+    return placed.withColumn(name, F.pmod(F.col("_pos"), F.lit(folds)).cast("int")).drop("_pos")
+
+
 def test_count(n: int, test_fraction: float = 0.2) -> int:
     return math.ceil(test_fraction * n - 1e-9)

@@ -27,9 +27,10 @@ SEED = 42
 BOOST_PRESET = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.1}
 PROFIT_PRESET = {"maxIter": 400, "maxDepth": 6, "stepSize": 0.04, "subsamplingRate": 0.8,
                  "featureSubsetStrategy": "0.8"}
-FOREST_PRESET = {"numTrees": 200, "maxDepth": 30}
-#: Forests are grown on about this many rows at most.  Their trees have no depth limit that
-#: matters, so this bounds the size of a forest, which every executor holds to explain it.
+MARGIN_FOREST_PRESET = {"numTrees": 200, "maxDepth": 30, "featureSubsetStrategy": "all"}
+TIER_FOREST_PRESET = {"numTrees": 200, "maxDepth": 30, "featureSubsetStrategy": "sqrt"}
+#: The tier forest is grown on about this many rows at most.  Its trees have no depth limit that
+#: matters, so this bounds the size of the forest, which every executor holds to explain it.
 FOREST_ROWS = 10_000
 
 
@@ -219,11 +220,10 @@ def bounded_rows(train: DataFrame, most: int = FOREST_ROWS) -> DataFrame:
 
 def forest_margin_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _wide_rows(spark, data_dir)
-    preset = FOREST_PRESET | {"featureSubsetStrategy": "all", "minInstancesPerNode": 1}
     train = rows.where(F.col("split_plain") == "train")
     folder = B.trained_model(
-        spark, "forest_margin", rows, [WIDE14, SEED, preset, FOREST_ROWS],
-        lambda: TR.fit_regressor(bounded_rows(train), WIDE14, "ProfitMargin", "forest", SEED, **preset))
+        spark, "forest_margin", rows, [WIDE14, SEED, MARGIN_FOREST_PRESET],
+        lambda: TR.fit_regressor(train, WIDE14, "ProfitMargin", "forest", SEED, **MARGIN_FOREST_PRESET))
     model = B.load_model(folder, "model")
     test = rows.where(F.col("split_plain") == "test")
     return TR.predict(model, test, WIDE14, "predicted").withColumn(
@@ -251,12 +251,11 @@ def forest_tier_bundle(spark: SparkSession, data_dir: str) -> tuple[DataFrame, s
         tiers = with_unit_costs(L.performance_tiers_minmax(common.modelling(spark, data_dir)))
         return SP.split_stratified(tiers, IDENTITY, "PerformanceCategory", SEED)
     rows = common.keyed(spark, data_dir, "minmax_split", build)
-    preset = FOREST_PRESET | {"featureSubsetStrategy": "sqrt"}
     train = rows.where(F.col("split_strat") == "train")
     return rows, B.trained_model(
-        spark, "forest_tier", rows, [WIDE15, SEED, preset, FOREST_ROWS],
+        spark, "forest_tier", rows, [WIDE15, SEED, TIER_FOREST_PRESET, FOREST_ROWS],
         lambda: TR.fit_forest_classifier(bounded_rows(train), WIDE15, "PerformanceCategory",
-                                         TR.CLASSES, SEED, **preset))
+                                         TR.CLASSES, SEED, **TIER_FOREST_PRESET))
 
 
 def forest_tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cellarlens.functions.columns import floor_at, safe_div
 from cellarlens.functions.ranking import attach_row, quantile_row, to_long
 from cellarlens.ml import bundle as B
 from cellarlens.ml import isolation as ISO
+from cellarlens.ml.features import with_unit_costs
 from cellarlens.operators import labels as L
 from cellarlens.operators import profile as P
 from cellarlens.plans import common
@@ -23,6 +24,10 @@ CONTAMINATION = 0.1
 KEY = ["VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice",
        "Volume", "ActualPrice"]
 Z = [f"z_{c}" for c in L.RISK_FEATURES]
+#: The earlier, wider preset: features, trees and expected share of anomalies.
+WIDE_RISK_FEATURES = [*L.RISK_FEATURES, "TotalSalesDollars", "TotalPurchaseDollars", "FreightPerUnit", "TaxPerUnit", "PriceMarkup"]
+WIDE_TREES = 200
+WIDE_CONTAMINATION = 0.07
 
 
 @dataclass
@@ -164,3 +169,30 @@ def risk_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_risk(b, risk_candidates(spark, data_dir))
     return scored.select("VendorNumber", "Brand", "Description", "ratio", "rule_flag",
                          "forest_flag", "anomaly_score", "verdict")
+
+
+def anomaly_flags(rows: DataFrame, features: list[str], trees: int, share: float, flag: str) -> DataFrame:
+    """Add ``flag``: 1 where an isolation forest on ``features`` scores above its 1 - ``share`` quantile, else 0."""
+    scaled = common.materialize(L.standardize(rows, features)[0])
+    columns = [f"z_{c}" for c in features]
+    nodes, psi = ISO.fit_forest(scaled, columns, KEY, trees, MAX_SAMPLES, SEED)
+    scored = common.materialize(ISO.score(scaled, columns, nodes, psi))
+    cut = quantile_row(scored, {"_cut": ("_iso_s", 1.0 - share)})
+    flagged = F.when(F.col("_iso_s") > F.col("_cut"), 1).otherwise(0).cast("int")
+    return attach_row(scored, cut).withColumn(flag, flagged).drop("_iso_s", "_cut", *columns)
+
+
+def compare_flags(flagged: DataFrame) -> DataFrame:
+    """Rows, and those that the rule flags, for each pair of ``archived_flag`` and ``current_flag``, empty ones included."""
+    pairs = flagged.sparkSession.createDataFrame([(a, b) for a in (0, 1) for b in (0, 1)], "archived_flag int, current_flag int")
+    counts = flagged.groupBy("archived_flag", "current_flag").agg(
+        F.count("*").alias("row_count"), F.sum("RiskFlag_Rule").alias("rule_flagged"))
+    return (pairs.join(counts, pairs.columns, "left").na.fill(0, ["row_count", "rule_flagged"])
+            .orderBy("archived_flag", "current_flag"))
+
+
+def risk_preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which records change their anomaly flag between the earlier risk preset and the current one."""
+    rows = L.rule_risk_flags(with_unit_costs(common.modelling(spark, data_dir)))
+    current = anomaly_flags(rows, L.RISK_FEATURES, N_TREES, CONTAMINATION, "current_flag")
+    return compare_flags(anomaly_flags(current, WIDE_RISK_FEATURES, WIDE_TREES, WIDE_CONTAMINATION, "archived_flag"))
