@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ def document_frequencies(documents: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for lang, counter in counts.items():
-                yield pa.record_batch([pa.array([lang] * len(counter), pa.string()), _strings(list(counter)),
+                yield pa.record_batch([pa.repeat(lang, len(counter)), _strings(list(counter)),
                                        pa.array(counter.values(), pa.int64())], names=["lang", "term", "documents"])
         counts = defaultdict(Counter)
         for batch in batches:
@@ -77,7 +78,7 @@ def _shards(vocabulary: DataFrame) -> DataFrame:
 
     parts = vocabulary.groupBy("lang").agg(F.ceil(F.count("*") / _SHARD).cast("long").alias("parts"))
     built = stored(vocabulary.join(parts, "lang").withColumn("part", F.pmod(F.shiftright(F.xxhash64("term"), 32), "parts"))
-                   .groupBy("lang", "part").applyInArrow(build, "lang string, part long, parts long, keys array<string>, hash binary"), "shards")
+                   .repartition("lang", "part").groupBy("lang", "part").applyInArrow(build, "lang string, part long, parts long, keys array<string>, hash binary"), "shards")
     before = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = built.select("lang", "part", F.size("keys").alias("size"))
     firsts = sizes.select("lang", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).cast("long").alias("first"))
@@ -132,34 +133,37 @@ def _counts(documents: DataFrame, shards: DataFrame) -> DataFrame:
 def _count_terms(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         dense: dict[tuple[str, str], np.ndarray] = {}
 
         def rows():
             for (lang, source), slots in dense.items():
                 at = np.flatnonzero(slots)
-                yield pa.record_batch([pa.array([lang] * len(at), pa.string()), pa.array([source] * len(at), pa.string()),
+                yield pa.record_batch([pa.repeat(lang, len(at)), pa.repeat(source, len(at)),
                                        pa.array(vocabulary.numbers[lang][at]), pa.array(slots[at])], names=["lang", "source", "slot", "n"])
 
         for batch in batches:
-            counters = defaultdict(Counter)
+            # Every distinct term of a language is looked up once, and its slot then counted wherever it occurs.
+            numbers = {lang: defaultdict(count().__next__) for lang in vocabulary.parts}
+            found = defaultdict(list)
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-                if lang in vocabulary.parts:
-                    counters[lang, source].update(terms(text))
-            for group, counter in counters.items():
+                if lang in numbers:
+                    words = terms(text)
+                    found[lang, source].append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
+            slot_of = {lang: vocabulary.slots(lang, _strings(list(words)).to_pylist()) for lang, words in numbers.items()}
+            for group, words in found.items():
                 size = vocabulary.sizes[group[0]]
                 if group not in dense:
                     if dense and size + sum(map(len, dense.values())) > _SLOTS_HELD:
                         yield from rows()
                         dense.clear()
                     dense[group] = np.zeros(size, np.int64)
-                slots = vocabulary.slots(group[0], _strings(list(counter)).to_pylist())
-                known = slots >= 0
-                dense[group][slots[known]] += np.fromiter(counter.values(), np.int64, len(counter))[known]
+                slots = slot_of[group[0]][np.concatenate(words)]
+                np.add.at(dense[group], slots[slots >= 0], 1)
         yield from rows()
 
-    return documents.mapInArrow(count, "lang string, source string, slot long, n long")
+    return documents.mapInArrow(counted, "lang string, source string, slot long, n long")
 
 
 def shares(counts: np.ndarray, total: int, terms: int, smoothing: int) -> np.ndarray:
@@ -210,7 +214,7 @@ def audit_sources(documents: DataFrame, min_documents: int = 30, top: int = 50,
             rows += [(name, None, slot + first, value) for slot, value in zip(at.tolist(), excess[i][at].tolist())]
         columns = list(zip(*rows)) or [()] * 4
         types = pa.string(), pa.string(), pa.int64(), pa.int64()
-        return pa.table([pa.array([group["lang"][0].as_py()] * len(rows), pa.string()), *map(pa.array, columns, types)],
+        return pa.table([pa.repeat(group["lang"][0].as_py(), len(rows)), *map(pa.array, columns, types)],
                         names=["lang", "source", "other", "slot", "value"])
 
     in_range = counts.withColumn("range", F.floor(F.col("slot") / _RANGE))

@@ -2,8 +2,8 @@
 
 SentencePiece writes white space as the marker ``▁``.  Where no piece of a model has a marker after another
 character, no merge crosses from one marked word (markers and what follows them) into the next, so a word has the
-same ids in every text.  Texts become lists of word numbers, each distinct word of the corpus is segmented once,
-and its ids are joined back to all its places.
+same ids in every text.  Each task turns its texts into lists of word numbers, segments each distinct word
+once, and joins the ids back by position.
 """
 
 from __future__ import annotations
@@ -12,19 +12,16 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import count, islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cellarlens.sources.tables import stored
-
 _WORD = re.compile("▁+[^▁]*")
 _CROSSING = re.compile("[^▁]▁")
-_BLOCKS = "block long, documents array<struct<doc_id: long, words: array<int>>>, words array<string>"
 
 
 @lru_cache(maxsize=2)
@@ -40,54 +37,58 @@ def _check_model(path: str) -> None:
         raise ValueError("the pieces of this model cross the markers of white space")
 
 
-def encode_pieces(documents: DataFrame, model: str, block: int = 1 << 22) -> DataFrame:
+class WordTable:
+    """The distinct marked words that a task has met so far, and the ids of each."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self._model = model
+        self._numbers = defaultdict(count().__next__)
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text; words that are new to the table are segmented and added."""
+        places, ends = [], [0]
+        for text in texts:
+            places += map(self._numbers.__getitem__, _WORD.findall(self._model.normalize(text)))
+            ends.append(len(places))
+        # The model puts a marker before each text but an empty one, so a word goes without its first one.
+        new = [word[1:] for word in islice(self._numbers, len(self._ids), None)]
+        if new:
+            marker = [self._model.piece_to_id("▁")]
+            ids = [own or marker for own in self._model.encode(new, num_threads=1)]
+            self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        found = self._ids.take(pa.array(places, pa.int32()))
+        starts = found.offsets.to_numpy()[np.array(ends)]
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found.values)
+
+
+def encode_pieces(documents: DataFrame, model: str, block: int = 1 << 21, words: int = 1 << 19) -> DataFrame:
     """Encode every whole ``text`` as the model at path ``model`` does, without begin or end ids.
 
     Returns ``doc_id`` (long) and ``ids`` (array of int), one row per row of ``documents``; null and empty texts
-    have no ids, and other columns are left out.  Texts are handled in blocks of about ``block`` characters; a
-    longer text is a block of its own.  Raises ValueError for a model whose pieces cross the markers.
+    have no ids, and other columns are left out.  About ``block`` characters are handled at once; a longer text is a
+    block of its own.  A table of more than ``words`` words is given up for a new one after a block, so that a
+    task's memory stays bounded.  Raises ValueError for a model whose pieces cross the markers.
     """
     _check_model(model)
 
-    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normalize = processor(model).normalize
-        names = count(TaskContext.get().partitionId() << 32)
-
-        def finished(rows, numbers):
-            return pa.record_batch([pa.array([next(names)]), pa.array([rows], documents_type), pa.array([list(numbers)])],
-                                   names=["block", "documents", "words"])
-
-        documents_type = pa.list_(pa.struct({"doc_id": pa.int64(), "words": pa.list_(pa.int32())}))
-        rows, size, numbers = [], 0, defaultdict(count().__next__)
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = normalize(text.as_py() or "")
-                if rows and size + len(text) > block:
-                    yield finished(rows, numbers)
-                    rows, size, numbers = [], 0, defaultdict(count().__next__)
-                rows.append({"doc_id": doc_id, "words": list(map(numbers.__getitem__, _WORD.findall(text)))})
-                size += len(text)
-        if rows:
-            yield finished(rows, numbers)
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, marker = processor(model).encode, processor(model).piece_to_id("▁")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(processor(model))
         for batch in batches:
-            # The model puts a marker before each text but an empty one, so a word goes without its first one.
-            words = [word[1:] for word in batch["word"].to_pylist()]
-            ids = [own or [marker] for own in encode(words, num_threads=1)] if words else []
-            yield pa.record_batch({"word": batch["word"], "ids": pa.array(ids, pa.list_(pa.int32()))})
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = stored(texts.mapInArrow(number_words, _BLOCKS), "word-blocks")
-    segmented = (blocks.select(F.explode("words").alias("word")).distinct()
-                 .mapInArrow(segment, "word string, ids array<int>"))
-    in_order = F.array_sort(F.collect_list(F.struct("number", "ids")))
-    ids_of_words = (blocks.select("block", F.posexplode("words").alias("number", "word")).join(segmented, "word")
-                    .groupBy("block").agg(F.transform(in_order, lambda w: w["ids"]).alias("ids")))
-    return blocks.select("block", "documents").join(ids_of_words, "block", "left").select(F.inline(F.transform(
-        "documents", lambda d: F.struct(d["doc_id"].alias("doc_id"), F.flatten(F.transform(
-            d["words"], lambda number: F.get("ids", number))).alias("ids")))))
+            first, size, texts = 0, 0, []
+            for row, text in enumerate(batch["text"], 1):
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size >= block or row == batch.num_rows:
+                    yield pa.record_batch({"doc_id": batch["doc_id"][first:row], "ids": table.encode(texts)})
+                    first, size, texts = row, 0, []
+                    if len(table) > words:
+                        table = WordTable(processor(model))
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:

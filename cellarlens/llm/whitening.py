@@ -8,6 +8,7 @@ product projects all rows on them.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -89,7 +90,7 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = 4) -
 
     eigenvalues, total = np.empty(0), 0.0
     if n > 1:
-        matrix = _blocks(distinct, centred(F.col("x")), n, width)
+        matrix = _blocks(distinct, centred(F.col("x")), n, width).persist(StorageLevel.MEMORY_AND_DISK)
         scatter = _product(matrix.transpose(), matrix, -(-n // (_BLOCK * _BLOCKS_A_TASK))).toLocalMatrix().toArray()
         eigenvalues, axes = np.linalg.eigh((scatter + scatter.T) / (2 * n))
         total = float(np.trace(scatter)) / n
@@ -103,14 +104,14 @@ def whiten(vectors: DataFrame, column: str = "embedding", components: int = 4) -
 
     scaled = _local_blocks(vectors, axes / np.sqrt(eigenvalues))
 
-    def project(df: DataFrame, x: Column, size: int) -> DataFrame:
-        product = _product(_blocks(df, centred(x), size, width), scaled, 1).toIndexedRowMatrix()
+    def project(matrix: BlockMatrix) -> DataFrame:
+        product = _product(matrix, scaled, 1).toIndexedRowMatrix()
         return product.rows.map(lambda r: (r.index, r.vector.toArray().tolist())).toDF("index long, whitened array<double>")
 
-    fitted = project(distinct, F.col("x"), n)
     pairs = [(i, j) for i in range(len(leading)) for j in range(i + 1)]
-    covariance = fitted.agg(*[F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) for i, j in pairs]).first()
+    covariance = project(matrix).agg(*[F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) for i, j in pairs]).first()
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
     error = max(abs(c - (i == j)) for c, (i, j) in zip(covariance, pairs))
-    return rows.join(project(rows, values, rows.count()), "index").select(
+    return rows.join(project(_blocks(rows, centred(values), rows.count(), width)), "index").select(
         "row.*", "whitened", F.array(*[F.lit(float(e / total)) for e in eigenvalues]).alias("explained"),
         F.lit(n).cast("long").alias("n_distinct"), exact.alias("sums"), F.lit(float(error)).alias("identity_error"))

@@ -28,8 +28,8 @@ def test_pieces_equal_the_library(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, ids string, words string").repartition(3)
     model = SentencePieceProcessor(model_file=path)
     want = sorted((str(i), model.encode(t or ""), model.decode(model.encode(t or ""))) for i, t, *_ in rows)
-    for block in (1 << 22, 500):
-        got = decode_pieces(encode_pieces(documents, path, block), path).collect()
+    for sizes in ((), (500, 20)):
+        got = decode_pieces(encode_pieces(documents, path, *sizes), path).collect()
         assert sorted((str(r.doc_id), r.ids, r.text) for r in got) == want
     assert encode_pieces(documents.limit(0), path).count() == 0
 
