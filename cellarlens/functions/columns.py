@@ -21,6 +21,11 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """A column's name as ``F.col`` takes it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def safe_div(num: str | Column, den: str | Column) -> Column:
     """num / den as double; NULL when den is 0 or NULL (never an error or inf)."""
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))

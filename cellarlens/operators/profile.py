@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellarlens.functions.columns import clip_between
+from cellarlens.functions.columns import clip_between, quoted
 from cellarlens.functions.ranking import (
     exact_quantiles, quantiles_long, to_long)
 
@@ -128,24 +128,26 @@ def table_census(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def column_contents(tables: dict[str, DataFrame]) -> DataFrame:
-    """What arrived in each column: type, rows, nulls, characters of text and exact sum of numbers.
+def column_contents(tables: dict[str, DataFrame], total_type: str = "decimal(38,2)") -> DataFrame:
+    """What arrived in each column: type, rows, nulls, characters of text and sum of numbers.
 
-    Comparing it with the sender's figures shows lost, cut or shifted values.
-    One pass per table.
+    Comparing it with the sender's figures shows lost, cut or shifted values.  Sums of type ``decimal(38,2)`` suit
+    amounts of money, ``double`` suits numbers of any size.  One pass per table.
     """
     parts = []
     for table, df in tables.items():
         sums, rows = [F.count(F.lit(1)).alias("_rows")], []
         for i, f in enumerate(df.schema.fields):
-            length, total = F.lit(None).cast("long"), F.lit(None).cast("decimal(38,2)")
-            sums.append(F.count_if(F.col(f.name).isNull()).alias(f"_null{i}"))
+            length, total = F.lit(None).cast("long"), F.lit(None).cast(total_type)
+            value = F.col(quoted(f.name))
+            sums.append(F.count_if(value.isNull()).alias(f"_null{i}"))
             if isinstance(f.dataType, T.StringType):
-                sums.append(F.sum(F.length(f.name).cast("long")).alias(f"_sum{i}"))
+                sums.append(F.sum(F.length(value).cast("long")).alias(f"_sum{i}"))
                 length = F.coalesce(f"_sum{i}", F.lit(0)).cast("long")
             elif isinstance(f.dataType, T.NumericType):
-                sums.append(F.sum(F.col(f.name).cast("decimal(28,2)")).alias(f"_sum{i}"))
-                total = F.coalesce(f"_sum{i}", F.lit(0)).cast("decimal(38,2)")
+                inexact = total_type == "double" and not isinstance(f.dataType, T.IntegralType)
+                sums.append(F.sum(value.cast("double" if inexact else "decimal(28,2)")).alias(f"_sum{i}"))
+                total = F.coalesce(f"_sum{i}", F.lit(0)).cast(total_type)
             rows.append([F.lit(table), F.lit(f.name), F.lit(f.dataType.simpleString()), F.col("_rows"),
                          F.col(f"_null{i}"), length, total])
         parts.append(_stack(df.agg(*sums), rows, ["table_name", "column_name", "data_type", "row_count",

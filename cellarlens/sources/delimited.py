@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarlens.config import ship_package
+from cellarlens.functions.columns import quoted
 from cellarlens.sources.tables import stored
 
 #: Inner quotes are doubled and nothing is trimmed; a record with too many or too few fields is an error.
@@ -107,18 +108,20 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"different headers in {path}: {headers[0]!r} and {headers[1]!r}")
     if not headers:
         return spark.createDataFrame([], T.StructType())
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in _column_names(headers[0])])
-    return records.where("number > 0").select(F.from_csv("record", schema.simpleString(), PARSER).alias("_r")).select("_r.*")
+    names = _column_names(headers[0])
+    fields = F.from_csv("record", ", ".join(f"c{i} string" for i in range(len(names))), PARSER)
+    return records.where("number > 0").select(fields.alias("_r")).select("_r.*").toDF(*names)
 
 
 def field_value(column: str) -> Column:
     """A text field's value; empty fields and ``NA`` are null."""
-    return F.when(~F.col(f"`{column}`").isin("", "NA"), F.col(f"`{column}`"))
+    value = F.col(quoted(column))
+    return F.when(~value.isin("", "NA"), value)
 
 
 #: How the text of each type looks, from the narrowest type to the widest.
-_PATTERNS = {"bigint": r"^[+-]?[0-9]+$", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
-             "boolean": r"(?i)^(true|false)$"}
+_PATTERNS = {"bigint": r"^[+-]?[0-9]+\z", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+             "boolean": r"(?i)^(true|false)\z"}
 
 
 def with_found_types(text: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def with_found_types(text: DataFrame) -> DataFrame:
     """
     def fits(column: str, kind: str) -> Column:
         value = field_value(column)
-        return F.bool_and(value.rlike(_PATTERNS[kind]) & value.try_cast(kind).isNotNull())
+        return F.bool_and(F.when(value.isNotNull(), value.rlike(_PATTERNS[kind]) & value.try_cast(kind).isNotNull()))
 
     found = text.agg(*[fits(c, kind).alias(f"{i} {kind}") for i, c in enumerate(text.columns) for kind in _PATTERNS]).first()
     types = [next((kind for kind in _PATTERNS if found[f"{i} {kind}"]), "string") for i in range(len(text.columns))]
