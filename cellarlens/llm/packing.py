@@ -20,8 +20,6 @@ from cellarlens.llm.tokens import encoder
 
 #: Tasks whose open sequences meet in one task of the next round.
 _FAN_IN = 8
-#: Open sequences that a task hands up at most; it closes the fullest of any others as they are.
-_OPEN = 100_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -74,12 +72,17 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def pack_sequences(pieces: DataFrame, length: int = 1024, slack: int = 8) -> DataFrame:
+def pack_sequences(pieces: DataFrame, length: int = 1024, slack: int = 8, task_rows: int = 1_000_000) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` needs a ``length`` of 1 to ``length`` per row; other columns are kept, but for those of the
     added names.  Sequences have no gaps and no more than ``length`` places.  One with at most ``slack``
-    places left, or fewer than any piece needs, isn't packed further.
+    places left, or fewer than any piece needs, isn't packed further.  Rows are placed one by one, so repeated
+    rows and null ids get places of their own.
+
+    A round has a task for about ``task_rows`` pieces (more than ``length``).  Where so many sequences stay open that
+    a further round would need as many tasks, only those at most half full travel on: best fit leaves a task one of
+    them at most, and no two of the others fit together.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     smallest = pieces.agg(F.min("length")).first()[0] or 1
@@ -89,7 +92,7 @@ def pack_sequences(pieces: DataFrame, length: int = 1024, slack: int = 8) -> Dat
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     schema += ", sequence_id long, offset long, is_open boolean"
 
-    def packer(level: int, last: bool):
+    def packer(level: int, open_below: int):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batches = [b for b in batches if b.num_rows]
             if not batches:
@@ -103,10 +106,7 @@ def pack_sequences(pieces: DataFrame, length: int = 1024, slack: int = 8) -> Dat
                 item, inner = np.arange(len(size)), np.zeros(len(size), np.int64)
             bins, offsets = best_fit(np.bincount(item, size).astype(np.int64), length)
             bins, offsets = bins[item], offsets[item] + inner
-            filled = np.bincount(bins, size)
-            is_open = (filled < full_from) & (not last)
-            if is_open.sum() > _OPEN:
-                is_open[np.argsort(filled, kind="stable")[_OPEN:]] = False
+            is_open = np.bincount(bins, size) < open_below
             # Level, task and bin make the number unique.
             base = level << 56 | TaskContext.get().partitionId() << 32
             out = pa.table([*(table[c] for c in columns), pa.array(base + bins), pa.array(offsets),
@@ -116,15 +116,17 @@ def pack_sequences(pieces: DataFrame, length: int = 1024, slack: int = 8) -> Dat
 
     full = pieces.where(F.col("length") == length)
     done = [full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))]
-    ahead, level = pieces.where(F.col("length") < length), 0
+    ahead, level, open_below = pieces.where(F.col("length") < length), 0, full_from
     tasks = max(1, ahead.rdd.getNumPartitions())
     while True:
-        packed = stored(ahead.mapInArrow(packer(level, level > 0 and tasks == 1), schema), "packed")
+        packed = stored(ahead.mapInArrow(packer(level, open_below), schema), "packed")
         done.append(packed.where("not is_open").drop("is_open"))
-        if level and tasks == 1:
+        if not open_below:
             break
-        tasks, level = -(-tasks // _FAN_IN), level + 1
         ahead = packed.where("is_open").drop("is_open")
+        needed = max(-(-tasks // _FAN_IN), -(-ahead.count() // task_rows))
+        open_below = 0 if needed == 1 else full_from if needed < tasks else length // 2 + 1
+        tasks, level = needed, level + 1
         ahead = ahead.coalesce(1) if tasks == 1 else ahead.repartition(tasks, "sequence_id")
     out = done[0]
     for part in done[1:]:

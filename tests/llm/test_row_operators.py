@@ -75,6 +75,22 @@ def test_packing_keeps_every_token_once(spark):
     assert pack_sequences(tokenized_pieces(documents.limit(0), path)).count() == 0
 
 
+def test_packing_places_all_where_most_sequences_stay_open(spark):
+    """Pieces of over half a sequence can't share one; the few small ones still find room beside them."""
+    lengths = [33 + i % 8 for i in range(1500)] + [10] * 9
+    columns = "doc_id long, piece int, length long, offset string"
+    pieces = spark.createDataFrame([(None if i % 7 == 0 else i // 2, 0, n, "x") for i, n in enumerate(lengths)], columns)
+    rows = pack_sequences(pieces.repartition(20), length=64, task_rows=100).collect()
+    assert sorted(r.length for r in rows) == sorted(lengths)
+    sequences = defaultdict(list)
+    for r in rows:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert len(sequences) == 1500
+    for own in sequences.values():
+        ends = np.cumsum([n for _, n in sorted(own)]).tolist()
+        assert [at for at, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 64
+
+
 def test_near_duplicates_find_brute_force_links(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(60, 32))

@@ -221,9 +221,11 @@ def test_token_scan_counts_across_blocks(spark, tmp_path, width):
             ids += [*rng.integers(0, 9, size), *[9] * is_complete]
             want.append((f"f{k}", n, start, size, is_complete))
             start = len(ids)
-        (tmp_path / f"f{k}").write_bytes(np.array(ids, f"<u{width}").tobytes())
+        (tmp_path / f"odd name %20 #f{k}").write_bytes(np.array(ids, f"<u{width}").tobytes())
     got = document_token_counts(spark, str(tmp_path), 9, width, block=8).collect()
     assert sorted((r.file[-2:], r.document, r.start, r.n_tokens, r.complete) for r in got) == want
+    (tmp_path / "none").mkdir()
+    assert document_token_counts(spark, str(tmp_path / "none"), 9, width).count() == 0
 
 
 def test_licences_come_from_notices_or_directories_above(spark):
