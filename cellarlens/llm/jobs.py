@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from cellarlens.llm.similar import similar_documents
 from cellarlens.llm.surrogates import replace_entities
 from cellarlens.llm.whitening import whiten
 
-#: Key of the surrogates where the environment names none; set your own to keep replacements secret.
-_SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
+#: Key of the surrogates.  Where the environment names none, each session draws its own, and its replacements differ.
+_SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex()
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
