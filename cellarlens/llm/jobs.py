@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,10 +116,16 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Stages of the corpus pipeline: each takes the documents that the stage before has kept.
 
+def _keeping_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``operator`` so that no column that it adds replaces one of ``documents``."""
+    names = [c if c in ("doc_id", "text", "source") else f"_column_{i}" for i, c in enumerate(documents.columns)]
+    return operator(documents.toDF(*names)).select(names).toDF(*documents.columns)
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects; it learns from all labels."""
     model = train_quality_model(documents, table(spark, data_dir, "labels"))
-    return score_quality(documents, model).where("predicted = 1").select(documents.columns)
+    return _keeping_columns(documents, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -136,16 +143,16 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir:
 def replace_private_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates, and count the characters anew."""
     ship_package(spark)
-    replaced = replace_entities(documents, _SURROGATE_KEY)
+    replaced = _keeping_columns(documents, lambda rows: replace_entities(rows, _SURROGATE_KEY))
     if "n_chars" in documents.columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return replaced.select(documents.columns)
+    return replaced
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Repeat each document as often as the mix of sources takes it."""
-    return mix_sources(documents).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(documents.columns)
+    return _keeping_columns(documents, lambda rows: mix_sources(rows).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
