@@ -15,15 +15,15 @@ here compute the same exact answers in a distributed way:
    bucket, and add the bucket's offset, the running total of the (few)
    bucket sizes.
 
-Every value then knows how many values lie below it.  Exact quantiles pick
-the two order statistics around ``p * (n - 1)`` by a range-conditioned join
-against a small target table; percentile ranks join the ranks back to the
-rows.
+Every value then knows how many values lie below it, and percentile ranks
+join the ranks back to the rows.  Exact quantiles need no order of all values:
+they count the values in ever narrower ranges around the wanted ranks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 from cellarlens.config import default_partitions
 from cellarlens.sources.tables import stored
 
+#: Splitters of a range when quantiles are narrowed down.
+_SPLITS = 128
+
 
 def _bucketed(df: DataFrame, order: Sequence[Column], by: Sequence[str],
               weight: str | None, partitions: int | None) -> DataFrame:
@@ -114,63 +117,81 @@ def to_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
             .select(*by, f"_kv.{name}", f"_kv.{value}"))
 
 
+def _same(left: str, right: str, by: Sequence[str]) -> Column:
+    """Equal groups, null being a group of its own."""
+    return reduce(Column.__and__, [F.col(f"{left}.{b}").eqNullSafe(F.col(f"{right}.{b}")) for b in by], F.lit(True))
+
+
+def _counted(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per cell: rows, the values before it in its group, its range and evenly spaced splitters."""
+    splitters = F.percentile_approx("_x", [i / _SPLITS for i in range(_SPLITS + 1)], 8 * _SPLITS)
+    cells = values.groupBy(*by, "_cell").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_x").alias("_from"), F.max("_x").alias("_to"), splitters.alias("_grid"))
+    # A group has a few cells for each wanted rank.
+    ordered = Window.partitionBy(*by).orderBy("_cell")
+    return cells.withColumn("_before", F.sum("_rows").over(ordered) - F.col("_rows"))
+
+
 def quantiles_long(long_df: DataFrame, probs: Sequence[float],
                    by: Sequence[str] = ("column_name",),
-                   value: str = "value",
-                   partitions: int | None = None) -> DataFrame:
+                   value: str = "value", gathered: int = 4096) -> DataFrame:
     """Exact linear quantiles of ``value`` per group.
 
     The p-quantile of sorted non-null values v0..v(n-1) lies at position
     p * (n - 1); between two order statistics it is interpolated linearly.
     Returns one row per group that has a non-null value and per p:
     ``by...``, ``p``, ``value``.
+
+    Each round reads the values once and counts them between splitters around
+    the wanted ranks, which narrows a range by about ``_SPLITS / 3``.  A range
+    is sorted once it holds ``gathered`` values at most, or has shrunk to one
+    value, however frequent.  Only counts and such ranges are shuffled.
     """
     by = list(by)
-    spark = long_df.sparkSession
-    ranks = value_ranks(long_df, value, by, partitions)
-    groups = (long_df.where(F.col(value).isNotNull()).groupBy(*by)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    probs_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    targets = groups.crossJoin(F.broadcast(probs_df))
-    pos = F.col("p") * (F.col("_n") - F.lit(1))
-    targets = (targets.withColumn("_k", F.floor(pos).cast("long"))
-               .withColumn("_frac", pos - F.floor(pos))
-               .withColumn("_k2", F.least(F.col("_k") + F.lit(1),
-                                          F.col("_n") - F.lit(1)))
-               .drop("_n"))
-    r = ranks.alias("r")
-    t = targets.alias("t")
-    hit_k = ((F.col("r._below") <= F.col("t._k"))
-             & (F.col("t._k") < F.col("r._below") + F.col("r._cnt")))
-    hit_k2 = ((F.col("r._below") <= F.col("t._k2"))
-              & (F.col("t._k2") < F.col("r._below") + F.col("r._cnt")))
-    cond = [F.col(f"r.{b}").eqNullSafe(F.col(f"t.{b}")) for b in by]
-    join_cond = hit_k | hit_k2
-    for c in cond:
-        join_cond = c & join_cond
-    # Bounded by (groups x probabilities); ungrouped calls have a known size.
-    t_side = t if by and by != ["column_name"] else F.broadcast(t)
-    joined = r.join(t_side, join_cond, "inner")
-    agg = joined.groupBy(*[F.col(f"t.{b}").alias(b) for b in by],
-                         F.col("t.p").alias("p")).agg(
-        F.max(F.when(hit_k, F.col(f"r.{value}"))).alias("_lo"),
-        F.max(F.when(hit_k2, F.col(f"r.{value}"))).alias("_hi"),
-        F.max(F.col("t._frac")).alias("_frac"))
-    return agg.select(*by, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo"))
-                                 * F.col("_frac")).alias(value))
+    values = long_df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
+    cells = _counted(values.withColumn("_cell", F.lit(0)), by)
+    at = F.col("_p") * (F.col("_rows") - 1)
+    ranks = F.array(F.floor(at), F.least(F.floor(at) + 1, F.col("_rows") - 1))
+    wanted = (cells.withColumn("_p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+              .withColumn("_part", at - F.floor(at)).select("*", F.posexplode(ranks).alias("_side", "_rank")))
+    narrow = (F.col("_rows") <= gathered) | (F.col("_from") == F.col("_to"))
+    found = []
+    while True:
+        wanted = stored(wanted, "quantile-ranges")
+        found.append(wanted.where(narrow).drop("_grid", "_cell"))
+        wide = wanted.where(~narrow)
+        if wide.isEmpty():
+            break
+        near = F.floor((F.col("_rank") - F.col("_before")) / F.col("_rows") * _SPLITS).cast("int")
+        around = F.array(F.get("_grid", F.greatest(near - 1, F.lit(0))), F.get("_grid", F.least(near + 2, F.lit(_SPLITS))))
+        cuts = wide.groupBy(*by).agg(F.array_distinct(F.flatten(F.collect_list(around))).alias("_cuts"))
+        # Even cells lie between two cuts, odd ones hold the values equal to a cut.
+        cell = (F.size(F.filter("_cuts", lambda c: c < F.col("_x"))) + F.size(F.filter("_cuts", lambda c: c <= F.col("_x"))))
+        cells = _counted(values.alias("v").join(cuts.alias("c"), _same("v", "c", by)).select("v.*", cell.alias("_cell")), by)
+        inside = (F.col("c._before") <= F.col("w._rank")) & (F.col("w._rank") < F.col("c._before") + F.col("c._rows"))
+        wanted = (wide.select(*by, "_p", "_part", "_side", "_rank").alias("w").join(cells.alias("c"), _same("w", "c", by) & inside)
+                  .select("w.*", *[f"c.{c}" for c in cells.columns if c not in by]))
+    found = reduce(DataFrame.unionByName, found)
+    ranges = found.where("_from < _to").select(*by, "_from", "_to").distinct()
+    sorted_values = (values.alias("v").join(ranges.alias("r"), _same("v", "r", by) & F.col("_x").between(F.col("_from"), F.col("_to")))
+                     .groupBy(*[F.col(f"r.{b}").alias(b) for b in by], "_from", "_to").agg(F.sort_array(F.collect_list("_x")).alias("_sorted")))
+    same_range = (F.col("f._from") == F.col("s._from")) & (F.col("f._to") == F.col("s._to"))
+    reached = F.coalesce(F.get("_sorted", (F.col("_rank") - F.col("_before")).cast("int")), F.col("f._from"))
+    return (found.alias("f").join(sorted_values.alias("s"), _same("f", "s", by) & same_range, "left")
+            .select("f.*", reached.alias("_value")).groupBy(*by, F.col("_p").alias("p"))
+            .agg(F.max(F.when(F.col("_side") == 0, F.col("_value"))).alias("_lo"),
+                 F.max(F.when(F.col("_side") == 1, F.col("_value"))).alias("_hi"), F.max("_part").alias("_part"))
+            .select(*by, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_part")).alias(value)))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str],
                     probs: Sequence[float], by: Sequence[str] = (),
-                    partitions: int | None = None) -> DataFrame:
+                    gathered: int = 4096) -> DataFrame:
     """Exact linear quantiles of several columns: (by..., column_name, p, value)."""
-    long_df = to_long(df, columns, by)
-    return quantiles_long(long_df, probs, [*by, "column_name"],
-                          partitions=partitions)
+    return quantiles_long(to_long(df, columns, by), probs, [*by, "column_name"], gathered=gathered)
 
 
-def quantile_row(df: DataFrame, wanted: dict[str, tuple[str, float]],
-                 partitions: int | None = None) -> DataFrame:
+def quantile_row(df: DataFrame, wanted: dict[str, tuple[str, float]]) -> DataFrame:
     """One row holding named exact quantiles, e.g. ``{"cap": ("x", 0.99)}``.
 
     Columns with no non-null value give NULL.  The row is meant to be
@@ -178,7 +199,7 @@ def quantile_row(df: DataFrame, wanted: dict[str, tuple[str, float]],
     """
     columns = sorted({c for c, _ in wanted.values()})
     probs = sorted({p for _, p in wanted.values()})
-    q = exact_quantiles(df, columns, probs, partitions=partitions)
+    q = exact_quantiles(df, columns, probs)
     aggs = [F.max(F.when((F.col("column_name") == c) & (F.col("p") == F.lit(p)),
                          F.col("value"))).alias(alias)
             for alias, (c, p) in wanted.items()]

@@ -9,10 +9,11 @@ right-joined to their small bin grid so empty bins appear.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from cellarlens.functions.columns import clip_between, quoted
 from cellarlens.functions.ranking import (
     exact_quantiles, quantiles_long, to_long)
+from cellarlens.sources.tables import stored
 
 
 def _stack(df: DataFrame, rows: list[list], names: list[str]) -> DataFrame:
@@ -210,23 +212,54 @@ def value_counts(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFram
                       (F.col("count") / F.col("_rows")).alias("share"))
 
 
+def _co_moments(columns: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per batch and pair of columns, over the rows that have both: count, ranges, means and centred products."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, second = np.triu_indices(columns)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            there = ~np.isnan(x)
+            held = there.astype(float)
+            # Near zero, squares and products lose nothing when they are centred on each pair's own rows.
+            centre = np.where(there, x, 0).sum(0) / np.maximum(held.sum(0), 1)
+            x0 = np.where(there, x - centre, 0)
+            n = held.T @ held
+            sums, squares, products = x0.T @ held, (x0 ** 2).T @ held, x0.T @ x0
+            means = sums / np.maximum(n, 1)
+            low = np.array([np.where(there & there[:, [j]], x, np.inf).min(0) for j in range(columns)]).T
+            high = np.array([np.where(there & there[:, [j]], x, -np.inf).max(0) for j in range(columns)]).T
+            spread = squares - n * means ** 2
+            pair, back = (first, second), (second, first)
+            yield pa.record_batch({
+                "i": pa.array(first, pa.int32()), "j": pa.array(second, pa.int32()), "n": n[pair],
+                "low_a": low[pair], "high_a": high[pair], "low_b": low[back], "high_b": high[back],
+                "mean_a": centre[first] + means[pair], "mean_b": centre[second] + means[back],
+                "saa": spread[pair], "sbb": spread[back], "sab": (products - n * means * means.T)[pair]})
+    return count
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair of columns.
 
-    Each row emits one (pair, a, b) record per unordered column pair; one
-    grouped aggregation then yields every pair's co-moments with map-side
-    partial aggregation.  r is NULL with fewer than two complete rows or a
-    constant column.
+    Tasks reduce each batch of rows to the co-moments of all pairs, and these
+    are merged, so what is shuffled doesn't depend on the width of a row's
+    pairs.  NaN is treated as missing, like NULL.  r is NULL with fewer than
+    two complete rows or a constant column.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    structs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                        F.col(columns[i]).cast("double").alias("a"),
-                        F.col(columns[j]).cast("double").alias("b"))
-               for i, j in pairs]
-    long_df = df.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
-    mom = long_df.groupBy("i", "j").agg(
-        F.regr_count("a", "b").alias("n"), F.regr_sxy("a", "b").alias("sxy"),
-        F.regr_syy("a", "b").alias("sxx"), F.regr_sxx("a", "b").alias("syy"))
+    numbers = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    names = ["n", "low_a", "high_a", "low_b", "high_b", "mean_a", "mean_b", "saa", "sbb", "sab"]
+    parts = stored(numbers.mapInArrow(_co_moments(len(columns)), "i int, j int, " + ", ".join(f"{n} double" for n in names))
+                   .where("n > 0"), "co-moments")
+    centres = parts.groupBy("i", "j").agg(*[(F.sum(F.col("n") * F.col(m)) / F.sum("n")).alias(f"all_{m}") for m in ("mean_a", "mean_b")])
+    # One row for each pair of columns.
+    apart = parts.join(F.broadcast(centres), ["i", "j"])
+    a, b = F.col("mean_a") - F.col("all_mean_a"), F.col("mean_b") - F.col("all_mean_b")
+    mom = apart.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum(F.col("sab") + F.col("n") * a * b).alias("sxy"),
+        F.when(F.min("low_a") < F.max("high_a"), F.sum(F.col("saa") + F.col("n") * a * a)).alias("sxx"),
+        F.when(F.min("low_b") < F.max("high_b"), F.sum(F.col("sbb") + F.col("n") * b * b)).alias("syy"))
     valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(valid & (F.col("i") == F.col("j")), F.lit(1.0)).when(
         valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
@@ -235,10 +268,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     both = mom.unionByName(mom.where(F.col("i") != F.col("j"))
                            .select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
     spark = df.sparkSession
-    names = spark.createDataFrame(list(enumerate(columns)), "k int, name string")
-    out = (both.join(F.broadcast(names.withColumnRenamed("k", "i").withColumnRenamed("name", "col_a")), "i")
-           .join(F.broadcast(names.withColumnRenamed("k", "j").withColumnRenamed("name", "col_b")), "j"))
-    return out.orderBy("i", "j").select("col_a", "col_b", "r")
+    grid = spark.createDataFrame([(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+                                 "i int, j int, col_a string, col_b string")
+    return grid.join(both, ["i", "j"], "left").orderBy("i", "j").select("col_a", "col_b", "r")
 
 
 def equal_width_histogram(long_df: DataFrame, bins: int,

@@ -32,8 +32,8 @@ def test_quartile_bins_leave_duplicate_edge_bin_empty(known):
     assert got == [0, 0, 0, 0, 2, 2, 3, 3]
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_quantiles_match_numpy_with_hot_value_and_nulls(spark, parts):
+@pytest.mark.parametrize("parts, gathered", [(1, 4096), (3, 100), (8, 1)])
+def test_quantiles_match_numpy_with_hot_value_and_nulls(spark, parts, gathered):
     rng = np.random.default_rng(7)
     vals = rng.integers(-50, 50, 3000).astype(float)
     vals[:1000] = 3.0  # one value holding a third of the rows
@@ -42,12 +42,24 @@ def test_quantiles_match_numpy_with_hot_value_and_nulls(spark, parts):
     pdf.loc[::97, "x"] = None
     df = spark.createDataFrame(pdf).repartition(parts)
     probs = [0.0, 0.01, 1 / 3, 0.5, 2 / 3, 0.99, 1.0]
-    q = R.exact_quantiles(df, ["x"], probs, by=["g"], partitions=parts).toPandas()
+    q = R.exact_quantiles(df, ["x"], probs, by=["g"], gathered=gathered).toPandas()
+    assert len(q) == 3 * len(probs)
     for _, r in q.iterrows():
         v = pdf.loc[pdf.g == r.g, "x"].dropna().to_numpy()
         assert abs(np.quantile(v, r.p) - r.value) < 1e-9
 
 
+def test_quantiles_of_many_different_values_shuffle_few(spark):
+    # Values over many magnitudes, so that evenly wide ranges would not split them; one group is null.
+    df = spark.range(200_000).select(F.exp(F.rand(4) * 200 - 100).alias("x"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"))
+    probs = [0.001, 0.5, 0.99]
+    got = {(r.g, r.p): r.value for r in R.exact_quantiles(df, ["x"], probs, by=["g"], gathered=500).collect()}
+    pdf = df.toPandas()
+    want = {(None if np.isnan(g) else g, p): np.quantile(part.x, p) for g, part in pdf.groupby("g", dropna=False) for p in probs}
+    assert got.keys() == want.keys() and all(np.isclose(got[k], want[k], rtol=1e-12, atol=0) for k in want)
+    assert R.exact_quantiles(df.limit(0), ["x"], probs).count() == 0
+
+
 def test_percentile_ranks_match_pandas(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 40, 2000).astype(float)

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -108,6 +109,18 @@ def test_moments_quantiles_and_correlation(spark):
     assert values(P.correlation_matrix(df, ["a", "b", "c"]))[:3] == [("a", "a", 1.0), ("a", "b", 1.0), ("a", "c", -1.0)]
 
 
+def test_correlations_use_the_rows_that_have_both_columns(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 5)) @ rng.normal(size=(5, 5)) + [0, 1e6, -50, 3, 0]
+    x[rng.random(x.shape) < 0.2] = np.nan
+    pdf = pd.DataFrame(x, columns=list("abcde")).assign(same=0.1, once=[1.0] + [np.nan] * 2999, never=np.nan)
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), ", ".join(f"{c} double" for c in pdf))
+    got = P.correlation_matrix(df.repartition(7), list(pdf)).toPandas().pivot(index="col_a", columns="col_b", values="r")
+    want = pdf.drop(columns=["same", "once", "never"]).corr()
+    assert got.shape == (8, 8) and np.allclose(got.loc[want.index, want.columns], want, atol=1e-9)
+    assert got[["same", "once", "never"]].isna().all(axis=None)
+
+
 def test_histogram_density_and_box(spark):
     df = spark.createDataFrame([(float(x), "g") for x in (0, 1, 2, 3, 10)], "v double, g string")
     assert [r["count"] for r in P.histogram(df, ["v"], 5).collect()] == [2, 2, 0, 0, 1]
