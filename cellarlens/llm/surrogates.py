@@ -44,6 +44,9 @@ _PLAIN_TITLES = "Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|Monsieur|Madame|Señor|Seño
 _MORE_TITLES = ("Mx|Mister|Lady|Lord|Dr|Doctor|Prof|Professor|Herrn|Mademoiselle|Mme|Mlle|Señorita|Sra?|Srta|Doña|Senhora?|Signora?|Dott"
                 "|Доктор|Профессор|Г-н|Г-жа|г-н|г-жа|Δρ")
 _TITLES = f"{_PLAIN_TITLES}|{_MORE_TITLES}"
+#: A name with a capital follows these words too.
+_INTRODUCTIONS = ("[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es"
+                  "|[Мм]еня зовут|[Μμ]ε λένε|[Mm]i chiamo|[Mm]eu nome é")
 #: Vowel signs belong to the letter before them.
 _MARK = r"\u0300-\u036f\u0900-\u0903\u093a-\u094f\u0981-\u0983\u09bc-\u09cd\u0b82-\u0bcd\u0c00-\u0c4d\u0e31-\u0e4e"
 _LOWER = "".join(c for c in map(chr, range(0x61, 0x530)) if c.islower())
@@ -57,24 +60,38 @@ _PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "secret": r"(?i:\b(?:token|secret|passwd|password|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
               r"(?P<value>[A-Za-z0-9+/_=-]{12,})",
-    "key_id": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
+    "password": r"(?i:\b(?:passwd|password|passphrase|pwd)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
+                r"(?P<word>(?=[^\s\"'<>]*[\d!#$%&*@^])[^\s\"'<>,;]{4,})",
+    "key_id": r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{20,})\b",
+    "web_token": r"\beyJ[\w-]{5,}\.[\w-]{5,}\.[\w-]{5,}",
+    "private_key": r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----(?P<block>(?:[^-]|-(?!----))++)-----END",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
+    "ipv6": r"(?<![\w:.])[0-9A-Fa-f]{4}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{0,4}(?![\w:])",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.])\+(?=(?:[ ()./-]{0,3}\d){8,15}(?![ ./-]?\d))\d{1,3}(?:[ ()./-]{0,3}\d{1,12}){1,7}(?!\w)"
-             r"|(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)"
+             r"|(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\)|0\d{1,3})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)"
+             r"|(?<![\w.+-])\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}(?![\w-])"
              r"|(?<![\w.+-])0\d(?:[ .-]\d\d){4}(?![\w-])|(?<![\w.+-])\(?0\d{2,4}\)?[ /-]{1,3}\d{5,8}(?![\w-])"
              r"|(?<![\w.])\+\d{8,15}(?!\w)",
-    "person": rf"\b(?:(?P<plain>{_PLAIN_TITLES})|{_MORE_TITLES})\b\.? (?:(?:{_TITLES})\b\.? ){{0,2}}"
+    "person": rf"\b(?:(?:(?P<plain>{_PLAIN_TITLES})|{_MORE_TITLES})\b\.?|(?:{_INTRODUCTIONS})) (?:(?:{_TITLES})\b\.? ){{0,2}}"
               rf"(?P<name>{_NAME}|(?(plain){_WORD}(?:[ -]{_WORD})?|(?!)))",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 #: A text without any of these holds no entity; looking for them is much faster than for entities.
-_SIGN = re.compile(r"[@\d]|[Tt]oken|TOKEN|(?i:secret|passw|api[_-]?key|access[_-]?key)" rf"|\b(?:{_TITLES})\b")
+_SIGN = re.compile(r"[@\d]|eyJ|gh[opsur]_|[Tt]oken|TOKEN|(?i:secret|passw|passphrase|pwd|api[_-]?key|access[_-]?key)|PRIVATE KEY"
+                   rf"|\b(?:{_TITLES})\b|{_INTRODUCTIONS}")
 #: Words that often follow a title without being a name.
 _ORDINARY = set("The You And But This That We He She It They If In On At To Of For My Your Is Are Was What When Where Why How "
                 "Do Not No Yes Please Thank Thanks Der Die Das Und Ich Sie Wir Er Es Le La Les Un Une El Los Las Il".split())
+#: Names that are also months stay in dates.
+_MONTHS = {"April", "May", "June", "August", "Avril", "Mai", "Juin", "Abril", "Mayo", "Junio", "Juni", "Juli"}
+_VERSION = re.compile(r"(?i)\b(?:v|ver|version|release|build)[.:]? {0,2}$")
+#: Each digit of a hexadecimal number.
+_HEXADECIMAL = {c: digits for digits in ("0123456789abcdef", "0123456789ABCDEF") for c in digits}
+#: The group that holds the value, where the pattern also covers words before it.
+_VALUES = {"secret": "value", "password": "word", "private_key": "block", "person": "name"}
 #: A name of one of these endings keeps it, as it often tells the gender.
 _GENDERED_ENDING = re.compile(r"(?:[aoаяηςαο]|ová?|ов|ин)$")
 
@@ -88,15 +105,15 @@ class Surrogates:
     def _noise(self, *about: str) -> bytes:
         return hashlib.blake2b("\0".join(about).encode("utf-8", "replace"), key=self._key).digest()
 
-    def permute(self, kind: str, value: str) -> str:
+    def permute(self, kind: str, value: str, classes: dict[str, str] = _CLASS) -> str:
         """Another value of the same shape; different values get different ones.
 
         The letters and digits are dealt to two halves, and each half in turn is shifted by noise that
         depends on the other one and on the shape.
         """
-        places = [i for i, c in enumerate(value) if c in _CLASS]
-        alphabets = [_CLASS[value[i]] for i in places]
-        shape = "".join(_CLASS[c][0] if c in _CLASS else c for c in value)
+        places = [i for i, c in enumerate(value) if c in classes]
+        alphabets = [classes[value[i]] for i in places]
+        shape = "".join(classes[c][0] if c in classes else c for c in value)
         codes = [a.index(value[i]) for i, a in zip(places, alphabets)]
         for turn in range(6):
             other = ",".join(str(c) for c in codes[1 - turn % 2::2])
@@ -123,6 +140,12 @@ class Surrogates:
             if not _is_ip(value):
                 return self.permute(kind, value)
             return self._walk(kind, value, _is_ip)
+        if kind == "ipv6":
+            return self.permute(kind, value.lower(), _HEXADECIMAL)
+        if kind == "web_token":
+            return "eyJ" + self.permute(kind, value[3:])
+        if kind == "private_key":
+            return re.sub(r"\S+", lambda line: self.permute(kind, line[0]), value)
         if kind == "card":
             # The last digit keeps its distance from the check digit, so valid numbers stay valid.
             body = self.permute(kind, value[:-1])
@@ -148,12 +171,12 @@ class Surrogates:
         """The text with all entities replaced, and their types."""
         if not text or not _SIGN.search(text):
             return text, []
-        matches = list(_ENTITY.finditer(text))
+        matches = [match for match in _ENTITY.finditer(text) if _is_real(_kind(match), match)]
         names = {word for match in matches if match["name"] for word in re.findall(_WORD, match["name"])
                  if not word[0].islower() and word not in _ORDINARY}
         # Longer names first, so that one that begins another doesn't hide it.
         mention = names and re.compile(
-            rf"(?<![^\W\d_])(?:{'|'.join(sorted(map(re.escape, names), key=lambda n: (-len(n), n)))})(?![^\W\d_]|[{_MARK}])")
+            rf"(?<![^\W\d_])(?:{'|'.join(map(_mention, sorted(names, key=lambda n: (-len(n), n))))})(?![^\W\d_]|[{_MARK}])")
         kinds: list[str] = []
         out: list[str] = []
 
@@ -163,8 +186,8 @@ class Surrogates:
 
         done = 0
         for match in matches:
-            kind = match.lastgroup if match.lastgroup in _PATTERNS else next(k for k in _PATTERNS if match[k])
-            inner = {"secret": "value", "person": "name"}.get(kind, kind)
+            kind = _kind(match)
+            inner = _VALUES.get(kind, kind)
             kinds.append(kind)
             between(done, match.start(inner))
             out.append(self.surrogate(kind, match[inner]))
@@ -173,9 +196,31 @@ class Surrogates:
         return "".join(out), kinds
 
 
+def _mention(name: str) -> str:
+    """Where a found name counts."""
+    return rf"{re.escape(name)}(?!,? \d)" if name in _MONTHS else re.escape(name)
+
+
+def _kind(match: re.Match) -> str:
+    return match.lastgroup if match.lastgroup in _PATTERNS else next(kind for kind in _PATTERNS if match[kind])
+
+
+def _is_real(kind: str, match: re.Match) -> bool:
+    """Whether what looks like an entity is one."""
+    value = match[kind]
+    if kind == "card":  # other long numbers, as of orders, books and times, seldom pass
+        digits = re.sub(r"\D", "", value)
+        return int(digits[-1]) == _check_digit(digits[:-1]) and not (len(digits) == 13 and digits[0] != "4")
+    if kind == "ip":
+        return not _VERSION.search(match.string[max(0, match.start() - 12):match.start()])
+    if kind == "ipv6":
+        return _is_ip(value)
+    return True
+
+
 def _is_ip(value: str) -> bool:
     try:
-        ipaddress.IPv4Address(value)
+        ipaddress.ip_address(value)
     except ValueError:
         return False
     return True

@@ -170,7 +170,12 @@ def test_surrogates_keep_type_distinctness_and_references(spark):
     ("Mr O'Brien: O'Brien", ["O'Brien"]),
     ("Mr 李伟, 李伟", ["李", "伟"]), ("Mr. राम", ["राम"]),
     ("call +33 6 12 34 56 78 now", ["12 34 56 78"]), ("call +49 30 1234567 now", ["1234567"]),
-    ("call 06 12 34 56 78 now", ["12 34 56 78"]), ("call 030 1234567 now", ["1234567"])])
+    ("My name is Anna Petrova.", ["Anna", "Petrova"]), ("je m'appelle Jeanne", ["Jeanne"]),
+    ("password: hunter2", ["hunter2"]), ("from 2001:db8:85a3::8a2e:370:7334 today", ["8a2e", "7334"]),
+    ("ghp_abcdefghijklmnopqrstuvwxyz0123456789", ["abcdefgh", "456789"]),
+    ("eyJhbGciOiJI.eyJzdWIiOiIx.SflKxwRJSM", ["hbGciOiJI", "zdWIiOiIx", "SflKxwRJSM"]),
+    ("-----BEGIN RSA PRIVATE KEY-----\nMIIEpAIBAAKCAQEA\nx7Fq\n-----END RSA PRIVATE KEY-----", ["MIIEpAIBAAKCAQEA", "x7Fq"]),
+    ("call 555-123-4567 now", ["123-4567"]), ("call 06 12 34 56 78 now", ["12 34 56 78"]), ("call 030 1234567 now", ["1234567"])])
 def test_names_and_numbers_leave_no_trace(text, hidden):
     new, kinds = Surrogates("k").replace(text)
     assert kinds and not [part for part in hidden if part in new]
@@ -178,6 +183,18 @@ def test_names_and_numbers_leave_no_trace(text, hidden):
     assert len(words) == len(replaced) and len(set(zip(words, replaced))) == len(set(words))
 
 
+@pytest.mark.parametrize("text", [
+    "100 200 300", "2019 2020 2021", "ISBN 9783161484100", "at 1700000000000 ms", "order 4111111111111112",
+    "version 1.2.3.4", "v1.2.3.4", "at 12:34:56", "std::vector", "password: required"])
+def test_other_numbers_and_words_stay(text):
+    assert Surrogates("k").replace(text) == (text, [])
+
+
+def test_months_stay_beside_people_of_that_name():
+    new, _ = Surrogates("k").replace("Mr. May came in May 2020. May left.")
+    assert new.count("May") == 1 and "in May 2020" in new
+
+
 def test_ordinary_words_after_a_title_stay():
     assert Surrogates("k").replace("Lord of the rings, Dr who") == ("Lord of the rings, Dr who", [])
 
