@@ -21,6 +21,7 @@ from cellarlens.llm.repeats import remove_repeats
 from cellarlens.llm.similar import similar_documents
 from cellarlens.llm.surrogates import replace_entities
 from cellarlens.llm.whitening import whiten
+from cellarlens.sources.tables import stored
 
 #: Key of the surrogates.  Where the environment names none, each session draws its own, and its replacements differ.
 _SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex()
@@ -123,7 +124,10 @@ def _keeping_columns(documents: DataFrame, operator: Callable[[DataFrame], DataF
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects; it learns from all labels."""
+    """Drop the documents that the quality model rejects; it learns from all labels.
+
+    Null and empty texts get a score like any other; repeated rows share their fate.
+    """
     model = train_quality_model(documents, table(spark, data_dir, "labels"))
     return _keeping_columns(documents, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
@@ -141,7 +145,10 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir:
 
 
 def replace_private_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates, and count the characters anew."""
+    """Replace personal data and secrets by surrogates, and count the characters anew.
+
+    All rows stay; null and empty texts stay as they are.
+    """
     ship_package(spark)
     replaced = _keeping_columns(documents, lambda rows: replace_entities(rows, _SURROGATE_KEY))
     if "n_chars" in documents.columns:
@@ -150,12 +157,22 @@ def replace_private_data(spark: SparkSession, documents: DataFrame, data_dir: st
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat each document as often as the mix of sources takes it."""
+    """Repeat each document as often as the mix of sources takes it.
+
+    A null source is a source of its own.  Texts without words, null ones included, have no size to count.
+    """
     return _keeping_columns(documents, lambda rows: mix_sources(rows).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
 def pack_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
+    """Tokenise the documents and place them in training sequences.
+
+    Returns the pieces of the documents with their token ``ids``, which stand at ``offset`` of ``sequence_id``.  A null
+    text is empty, and rows that repeat an id are packed each; other columns than ``doc_id`` and ``text`` are ignored.
+    """
     ship_package(spark)
-    return pack_sequences(tokenized_pieces(documents, tokenizer_path()))
+    pieces = stored(tokenized_pieces(documents, tokenizer_path(), with_ids=True)
+                    .withColumn("_piece", F.monotonically_increasing_id()), "piece-ids")
+    # The ids move once, when their places are known.
+    return pack_sequences(pieces.drop("ids")).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

@@ -20,34 +20,46 @@ from cellarlens.llm.tokens import encoder
 
 #: Tasks whose open sequences meet in one task of the next round.
 _FAN_IN = 8
+_PIECES_AT_ONCE = 10_000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2) -> DataFrame:
+def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2,
+                     with_ids: bool = False) -> DataFrame:
     """Encode every whole text, add ``end_id`` and cut what is longer than ``length``.
 
     Returns per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length``
     and ``ids_crc32`` of the ids as little-endian 32-bit numbers.  All pieces of a document but the first
-    are full.  A null text is empty and gives one piece with the end id.
+    are full.  A null text is empty and gives one piece with the end id.  Rows that repeat an id, or have none, give
+    pieces of their own.  ``with_ids`` adds the ``ids`` themselves.
     """
     end = np.array([end_id], "<u4").tobytes()
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+    types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())
+
+    def written(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            rows = []
+            rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = memoryview(encode(text.as_py() or "") + end)
                 n = len(ids) // 4
                 at, after = 0, n % length or length
                 for piece in range(-(-n // length)):
-                    rows.append((doc_id, piece, at, after - at, zlib.crc32(ids[4 * at:4 * after])))
+                    own = ids[4 * at:4 * after]
+                    rows.append((doc_id, piece, at, after - at, zlib.crc32(own), *([np.frombuffer(own, "<i4")] if with_ids else [])))
                     at, after = after, after + length
+                    if len(rows) == _PIECES_AT_ONCE:
+                        yield written(rows)
+                        rows = []
             if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))]
-                yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                yield written(rows)
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECES)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        cut, _PIECES + (", ids array<int>" if with_ids else ""))
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
