@@ -1,14 +1,16 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source that should give ``r`` times its words gives every document ``floor(r)`` whole copies for
-certain; the rest is a random sample in which a document's inclusion probability is the fraction that is
-left.  Pareto sampling ranks documents by their random odds divided by their inclusion odds and takes the
-lowest ranks until the sample has its fixed size, here a number of words.  Only DataFrame operations run
-on the executors.
+certain; the rest is a random sample that prefers long documents.  Pareto sampling ranks documents by their
+random odds divided by their inclusion odds and takes the lowest ranks until the sample has its fixed size,
+here a number of words.  A factor common to all inclusion odds of a source doesn't change the order, so they
+are only needed relative to each other.  Only DataFrame operations run on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,19 +51,28 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
                          F.least("ceiling", F.col("weight") * F.lit(level)).alias("target"))
 
 
-def pareto_rank(chance: Column, probability: Column) -> Column:
-    """Random odds divided by inclusion odds: of all documents, the lowest ranks form the sample."""
-    return F.try_divide(chance * (1 - probability), (1 - chance) * probability)
+def pareto_rank(chance: Column, odds: Column) -> Column:
+    """Random odds divided by inclusion odds: of all documents, the lowest ranks form the sample.
+
+    A quotient q is given as q / (1 + q), which keeps the order and lies between 0 and 1.
+    """
+    return chance / (chance + odds * (1 - chance))
+
+
+def length_odds(size: Column) -> Column:
+    """Inclusion odds that grow by one whenever the number of words doubles."""
+    return F.log2(size + 2)
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, odds: Callable[[Column], Column] = length_odds) -> DataFrame:
     """Choose how often each document enters the mix.
 
     Adds to every row of ``documents`` (``doc_id``, ``text``, ``source``): ``size`` (words of the text, 0 for
     null), ``source_size``, ``target`` (words wanted of the source) and ``copies`` (whole copies to take, at
     most ``most`` rounded up).  A source's taken words differ from its target by less than half of one
-    document.  Chance comes from a hash of the id, the text and ``seed``, so reruns agree; rows equal in
+    document.  ``odds`` gives a document's inclusion odds, above 0, by its size; only their ratios within a source
+    count.  Chance comes from a hash of the id, the text and ``seed``, so reruns agree; rows equal in
     both are taken together or not at all, one after the other in no fixed order.  Columns of the added
     names are replaced.
     """
@@ -70,17 +81,17 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     code = F.xxhash64("doc_id", "text", F.lit(seed))
     # 52 bits of the hash as a number strictly between 0 and 1.
     chance = (F.shiftrightunsigned(code, 12).cast("double") + 0.5) / float(1 << 52)
-    light = stored(sized.select("doc_id", "source", "size", code.alias("_code"), chance.alias("_chance")), "mix-sizes")
+    rank = pareto_rank(chance, odds(F.col("size")))
+    light = stored(sized.select("doc_id", "source", "size", code.alias("_code"), rank.alias("_rank")), "mix-sizes")
     targets = stored(source_targets(light.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, share, most), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (targets.withColumn("_whole", F.floor(rate + 1e-12))
-               .withColumn("_part", F.greatest(rate - F.col("_whole"), F.lit(0.0)))
                .withColumn("_rest", F.greatest(F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0))))
     same_source = F.col("d.source").eqNullSafe(F.col("t.source"))
     same_part = same_source & (F.pmod("d._code", F.lit(_PARTS)) == F.col("t._split"))
     split = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("_split")
-    slice_of = F.floor(F.col("_chance") * _SLICES).cast("int")
+    slice_of = F.floor(F.col("_rank") * _SLICES).cast("int")
 
     # The slice in which a source's sample ends, and the words it still lacks there.
     slices = light.groupBy("source", slice_of.alias("_slice")).agg(F.sum("size").alias("_words"))
@@ -94,18 +105,17 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
 
     # In that slice alone, documents are taken in the order of their Pareto ranks.
     inside = (light.alias("d").join(ends.select("*", split).alias("t"), same_part).where(slice_of == F.col("_last"))
-              .select("d.*", "_before", "_rest", pareto_rank(F.col("_chance"), F.col("_part")).alias("_rank")))
+              .select("d.*", "_before", "_rest"))
     by_rank = Window.partitionBy("source").orderBy("_rank", "_code", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     cut = (inside.withColumn("_reached", F.col("_before") + F.sum("size").over(by_rank) - F.col("size") / 2)
            .where("_reached <= _rest").groupBy("source").agg(F.max(F.struct("_rank", "_code", "doc_id")).alias("_cut")))
     ends = (ends.alias("d").join(cut.alias("t"), same_source, "left")
-            .select("d.source", "source_size", "target", "_whole", "_part", "_last", "_cut"))
+            .select("d.source", "source_size", "target", "_whole", "_last", "_cut"))
 
-    rank = pareto_rank(F.col("_chance"), F.col("_part"))
     extra = (F.when(F.col("_last").isNull(), False)
              .when(F.col("_slice") != F.col("_last"), F.col("_slice") < F.col("_last"))
-             .otherwise(F.coalesce(F.struct(rank.alias("_rank"), "_code", "doc_id") <= F.col("_cut"), F.lit(False))))
-    return (sized.withColumn("_code", code).withColumn("_chance", chance).withColumn("_slice", slice_of).alias("d")
+             .otherwise(F.coalesce(F.struct("_rank", "_code", "doc_id") <= F.col("_cut"), F.lit(False))))
+    return (sized.withColumn("_code", code).withColumn("_rank", rank).withColumn("_slice", slice_of).alias("d")
             .join(ends.select("*", split).alias("t"), same_part, "left")
             .withColumn("copies", (F.col("_whole") + extra.cast("int")).cast("int"))
-            .select("d.*", "source_size", "target", "copies").drop("_code", "_chance", "_slice"))
+            .select("d.*", "source_size", "target", "copies").drop("_code", "_rank", "_slice"))

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellarlens.llm.components import connected_components
@@ -41,6 +42,25 @@ def test_mix_meets_targets(spark):
     assert mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mix_is_the_pareto_sample(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(["w"] * rng.choice([1, 5, 40, 300])), rng.choice("abbb")) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    code = F.xxhash64("doc_id", "text", F.lit(17))
+    chances = {r.doc_id: ((r.code % 2**64 >> 12) + 0.5) / 2**52 for r in documents.select("doc_id", code.alias("code")).collect()}
+    by_source = defaultdict(list)
+    for r in mix_sources(documents).collect():
+        by_source[r.source].append(r)
+    for own in by_source.values():
+        rate = own[0].target / own[0].source_size
+        odds = {r.doc_id: chances[r.doc_id] / (1 - chances[r.doc_id]) / np.log2(r.size + 2) for r in own}
+        rest, taken = own[0].target - int(rate + 1e-12) * own[0].source_size, 0
+        for r in sorted(own, key=lambda r: odds[r.doc_id]):
+            extra = taken + r.size / 2 <= rest
+            taken += r.size
+            assert r.copies == int(rate + 1e-12) + extra
+
+
 def test_best_fit_fills_bins():
     sizes = np.array([6, 5, 5, 4, 3, 3, 2, 2])
     bins, offsets = best_fit(sizes, 10)
