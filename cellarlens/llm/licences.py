@@ -24,8 +24,16 @@ _GNU_HEADER = ("This program is free software; you can redistribute it and/or mo
 _CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
 #: Usual notices by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Licensed under the Apache License",
                    "Apache License Version 2.0, January 2004"],
+    "Apache-2.0 OR MIT": ["Licensed under either of Apache License, Version 2.0 or MIT license at your option",
+                          "Licensed under either of Apache License, Version 2.0 (LICENSE-APACHE or "
+                          "http://www.apache.org/licenses/LICENSE-2.0) MIT license (LICENSE-MIT or "
+                          "http://opensource.org/licenses/MIT) at your option",
+                          "Licensed under the MIT license or the Apache License, Version 2.0, at your option"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0", "made available under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "made available under the terms of the Eclipse Public License 2.0"],
+    "ISC": ["Licensed under the ISC License"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License"],
@@ -54,15 +62,21 @@ TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 #: Full texts that files also carry in their header; they are looked for like notices.
-_SHORT_TEXTS = {"MIT": "permission is hereby", "BSD-2-Clause": "redistribution and use", "BSD-3-Clause": "redistribution and use"}
+_SHORT_TEXTS = {"MIT": "permission is hereby", "ISC": "permission to use", "BSD-2-Clause": "redistribution and use", "BSD-3-Clause": "redistribution and use"}
 #: A notice has one of these words, and so has a passage that is compared with it.
 _ANCHORS = {"license", "licensed", "hereby", "redistribution", "domain"}
 _NOTICE = r"(?i)licen[sc]|hereby|redistribution|domain"
 #: Words that tell licences apart; a passage must have those of the notice, and the notice's first number.
-_NAMES = {"apache", "mit", "bsd", "gnu", "gplv", "lesser", "affero", "mozilla", "cc", "creative", "sa", "nd", "nc",
+_NAMES = {"apache", "mit", "bsd", "gnu", "gplv", "lesser", "affero", "mozilla", "eclipse", "isc", "cc", "creative", "sa", "nd", "nc",
           "sharealike", "noderivatives", "noncommercial", "unencumbered"}
 _TERM = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 _IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
+#: A field that names a licence by its identifier, as package descriptions have it.
+_FIELD = re.compile(r"(?im)^\W*licen[sc]e[\"']?:[ \t]*[\"']?((?:(?:[AL]?GPL|MPL|EPL|BSD|Apache|CC|CC0)-\d?[\w.-]*\w|MIT|ISC|Zlib|Unlicense))"
+                    r"[\"',]*[ \t]*$")
+#: One of the first words before one of the others tells that a notice doesn't hold, or no more.
+_DENIALS = {"not", "never", "longer", "previously", "formerly", "originally"}
+_GRANTS = {"licensed", "released", "distributed", "published", "available", "covered", "under"}
 #: Two matches whose cosines differ by no more than this are equally good.
 _NEARLY = 0.05
 _LICENCE_FILE = r"(?i)(?:^|/)(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
@@ -92,6 +106,10 @@ def _cosine(a: dict, b: dict) -> float:
     return round(sum(weight * b[term] for term, weight in a.items() if term in b), 9)
 
 
+def _is_denied(terms: list[str]) -> bool:
+    return any(word in _DENIALS and after in _GRANTS for word, after in zip(terms, terms[1:]))
+
+
 class LicenceFinder:
     """Finds the licence that a text names or is."""
 
@@ -123,7 +141,7 @@ class LicenceFinder:
         """
         terms = _terms(text)
         found = []  # (start, -score, licence)
-        identifier = _IDENTIFIER.search(text)
+        identifier = _IDENTIFIER.search(text) or _FIELD.search(text)
         if identifier:
             found.append((len(_terms(text[:identifier.start()])), -1.0, identifier[1]))
         seen = set()
@@ -131,7 +149,9 @@ class LicenceFinder:
             for name, vector, before, size, telling in self._by_anchor.get(word, ()):
                 start = max(0, place - before)
                 passage = terms[start:start + size]
-                if telling.issubset(passage):
+                if telling.issubset(passage) and not _is_denied(terms[max(0, place - 6):place + 1]) and not (
+                        # Another version than the one that a notice without a number stands for.
+                        name == "Apache-2.0" and "2" not in telling and terms[start + size:start + size + 1] == ["version"]):
                     key = (name, size, *passage)
                     if key not in seen:
                         seen.add(key)

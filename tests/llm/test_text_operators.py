@@ -268,6 +268,13 @@ def test_licences_of_whole_texts_headers_and_notices_in_longer_lines():
                           ("// SPDX-License-Identifier: MIT", "MIT"), ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
                           ("Copyright 2020 Example. This project is released under the MIT License, see the file LICENSE", "MIT")]:
         assert finder.find(text, 0.7)[0] == licence
+    for text, licence in [
+            ("This is previously licensed under the MIT License and is now licensed under the Apache License", "Apache-2.0"),
+            ("Licensed under either of Apache License, Version 2.0 or MIT license at your option", "Apache-2.0 OR MIT"),
+            ("License: GPL-3.0-or-later", "GPL-3.0-or-later"), ('  "license": "MIT",', "MIT"), ("Eclipse Public License - v 2.0", "EPL-2.0")]:
+        assert finder.find(text, 0.7)[0] == licence
+    for text in ["This is not released under the MIT License", "Licensed under the Apache License, Version 1.1", "License: see below"]:
+        assert finder.find(text, 0.7) is None
     assert finder.find("Released under the Foo License, not under a licence of the domain", 0.7) is None
 
 
