@@ -9,10 +9,13 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cellarlens.llm import components
 from cellarlens.llm.components import connected_components
 from cellarlens.llm.mixture import mix_sources
 from cellarlens.llm.neighbours import near_duplicates
 from cellarlens.llm.packing import best_fit, pack_sequences, tokenized_pieces
+from cellarlens.llm.similar import similar_documents
+from cellarlens.sources.tables import stored
 
 
 def test_mix_meets_targets(spark):
@@ -156,3 +159,21 @@ def test_components_of_a_long_path(spark):
     edges = [*zip(ids[:120], ids[1:121]), *zip(ids[121:], ids[122:]), (ids[0], ids[0])]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: min(part) for part in (ids[:121], ids[121:]) for i in part}
+
+
+def test_components_and_groups_send_no_growing_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(components, "stored", watched)
+    links = connected_components(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "a long, b long"))
+    assert {r.node: r.component for r in links.collect()} == {1: 1, 2: 1, 3: 1, 4: 1}
+    monkeypatch.undo()
+    texts = [(1, "a b c d e f"), (2, "a b c d e f"), (3, "one two three four five six")]
+    groups = similar_documents(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {1: 1, 2: 1, 3: 3}
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 2 and not [plan for plan in plans if "Broadcast" in plan]
