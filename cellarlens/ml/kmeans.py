@@ -19,12 +19,27 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarlens.sources.tables import stored
+
 
 def assemble(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features",
                            handleInvalid="keep").transform(df)
 
 
+#: Rows that one task handles in each step of a fit.
+ROWS_PER_TASK = 50_000
+
+
+def in_few_parts(data: DataFrame) -> DataFrame:
+    """Deal ``data`` to as many partitions as its rows need, and keep it in memory.
+
+    The fits are thousands of short steps over the same rows.  On small partitions, starting the tasks and
+    reporting to the driver would outweigh the work.
+    """
+    return data.repartition(max(1, -(-data.count() // ROWS_PER_TASK))).cache()
+
+
 def best_of(data: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 300) -> KMeansModel:
     """Fit one k with several seeds and keep the lowest inertia."""
     def fit(seed: int) -> KMeansModel:
@@ -40,7 +55,8 @@ def silhouette(assigned: DataFrame, columns: Sequence[str], label: str,
     """Mean Euclidean silhouette over a seeded sample of at most
     ``sample_size`` rows (all rows if fewer)."""
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    sample = assigned.orderBy(key, *columns).limit(sample_size).select(*columns, label)
+    # Stored, so that one task picks the sample; collected at once, every task would send that many rows.
+    sample = stored(assigned.orderBy(key, *columns).limit(sample_size).select(*columns, label), "silhouette-sample")
     # Bounded by sample_size rows.
     pts = sample.toPandas()
     if pts[label].nunique() < 2:

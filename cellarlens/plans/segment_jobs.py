@@ -32,7 +32,7 @@ def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     feats = _features(spark, data_dir)
 
     def write(folder: str) -> None:
-        data = K.assemble(feats, Z).cache()
+        data = K.in_few_parts(K.assemble(feats.select(Z), Z))
         rows = []
         for k in KS:
             model = K.best_of(data, k, SEEDS)
