@@ -5,7 +5,7 @@ import csv
 import pytest
 
 from cellarlens.plans.summary_jobs import unknown_csv_ingest
-from cellarlens.sources.delimited import read_delimited, with_found_types
+from cellarlens.sources.delimited import read_delimited, read_records, with_found_types
 
 
 def test_rows_do_not_depend_on_the_cuts(spark, tmp_path):
@@ -61,3 +61,15 @@ def test_a_record_with_missing_fields_fails(spark, tmp_path):
     (tmp_path / "short.csv").write_text("a,b\n1,2\n3\n")
     with pytest.raises(Exception, match="(?i)malformed"):
         read_delimited(spark, str(tmp_path / "short.csv")).collect()
+
+
+def test_lines_are_not_moved_to_learn_where_records_start(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y\n1,"a\nb"\n2,c\n')
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = read_records(spark, str(tmp_path / "a.csv"))
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.record for r in records.collect()) == ['1,"a\nb"', "2,c", "x,y"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
