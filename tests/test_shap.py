@@ -3,6 +3,7 @@ import math
 
 import numpy as np
 
+from cellarlens.ml import shap as SH
 from cellarlens.ml.shap import expected_value, predict_raw, tree_shap
 
 
@@ -56,3 +57,38 @@ def test_matches_brute_force_shapley(repeat_feature):
             assert abs(total - phi[r, i, 0]) < 1e-12
         assert abs(expected_value(tree)[0] + phi[r, :, 0].sum()
                    - predict_raw(x[None, :], [tree])[0, 0]) < 1e-12
+
+
+def _random_tree(rng, depth, features):
+    """A full tree with made-up splits, covers and leaf values."""
+    n = 2 ** (depth + 1) - 1
+    inner = np.arange(n) < 2 ** depth - 1
+    cover = np.zeros(n)
+    cover[~inner] = rng.integers(1, 9, (~inner).sum())
+    for i in reversed(np.flatnonzero(inner)):
+        cover[i] = cover[2 * i + 1] + cover[2 * i + 2]
+    return {"left": np.where(inner, 2 * np.arange(n) + 1, -1), "right": np.where(inner, 2 * np.arange(n) + 2, -1),
+            "feature": np.where(inner, rng.integers(0, features, n), -1), "threshold": rng.normal(size=n),
+            "cover": cover, "value": rng.normal(size=(n, 1))}
+
+
+@pytest.mark.parametrize("at_once", [0, 3, 1000])
+def test_deep_trees_match_brute_force_however_they_are_cut(monkeypatch, at_once):
+    monkeypatch.setattr(SH, "SPLITS_AT_ONCE", at_once)
+    rng = np.random.default_rng(5)
+    tree, xs = _random_tree(rng, 6, 4), rng.normal(size=(6, 4))
+    phi = np.zeros((6, 4, 1))
+    tree_shap(xs, tree, phi)
+    for r, x in enumerate(xs):
+        for i in range(4):
+            others = [j for j in range(4) if j != i]
+            total = sum(math.factorial(k) * math.factorial(3 - k) / 24
+                        * (_cond_expectation(tree, x, {*s, i}) - _cond_expectation(tree, x, set(s)))
+                        for k in range(4) for s in itertools.combinations(others, k))
+            assert abs(total - phi[r, i, 0]) < 1e-12
+
+
+def test_rows_of_one_small_file_are_explained_by_several_tasks(spark):
+    rows = spark.range(2500).coalesce(1).selectExpr("id AS VendorNumber", "id AS Brand", "id % 3 AS a", "0 AS b", "id % 2 AS c")
+    got = SH.explain(rows, ["a", "b", "c"], [_tiny_tree()], "made up", [""])
+    assert got.rdd.getNumPartitions() == 3 and got.count() == 7500
