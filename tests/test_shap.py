@@ -2,6 +2,7 @@ import itertools
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cellarlens.ml import shap as SH
 from cellarlens.ml.shap import expected_value, predict_raw, tree_shap
@@ -92,3 +93,15 @@ def test_rows_of_one_small_file_are_explained_by_several_tasks(spark):
     rows = spark.range(2500).coalesce(1).selectExpr("id AS VendorNumber", "id AS Brand", "id % 3 AS a", "0 AS b", "id % 2 AS c")
     got = SH.explain(rows, ["a", "b", "c"], [_tiny_tree()], "made up", [""])
     assert got.rdd.getNumPartitions() == 3 and got.count() == 7500
+
+
+def test_many_rows_are_explained_together(spark):
+    rows = spark.range(24_000).selectExpr("id AS VendorNumber", "id AS Brand", "id % 3 AS a", "0 AS b", "id % 2 AS c")
+    got = SH.explain(rows, ["a", "b", "c"], [_tiny_tree()], "made up", [""])
+    per_row = got.groupBy("VendorNumber").agg(F.sum("contribution").alias("total"), F.first("base").alias("base"), F.count("*").alias("n"),
+                                              F.max_by("value", F.col("feature") == "a").alias("a")).toPandas()
+    x = np.stack([per_row.VendorNumber % 3, 0 * per_row.VendorNumber, per_row.VendorNumber % 2], axis=1).astype(float)
+    assert len(per_row) == 24_000 and (per_row.n == 3).all() and (per_row.a == x[:, 0]).all()
+    assert np.allclose(per_row.total + per_row.base, predict_raw(x, [_tiny_tree()])[:, 0])
+    # Enough rows to need more parts than there are tasks at once, if few were explained together.
+    assert SH._dealt(spark.range(60_000)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
