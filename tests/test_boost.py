@@ -56,3 +56,10 @@ def test_cut_points_fill_the_bins_evenly():
     # More than half of the values are equal, and fill one bin.
     skewed = np.concatenate([np.zeros(6000), np.arange(1.0, 5000)])
     assert 100 < len(boost.cut_points(skewed)) < boost.BINS
+
+
+def test_rows_of_one_block_need_no_job_for_each_level(spark):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    df, before = _rows(spark), set(jobs(None))
+    model = TR.fit_regressor(df, ["a", "b"], "y", "gbt", maxIter=40, maxDepth=3)
+    assert len(model.trees[0]) == 40 and len(set(jobs(None)) - before) <= 6
