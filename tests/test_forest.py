@@ -59,3 +59,9 @@ def test_a_stored_forest_of_classes_scores_copies_and_missing_values(spark, tmp_
     B.save_model(model, str(tmp_path), "model")
     rows = TR.class_probabilities(B.load_model(str(tmp_path), "model"), df, ["a", "b"]).collect()
     assert len(rows) == 300 and all(r.predicted == r.tier and r.confidence == 1.0 for r in rows)
+
+
+def test_a_task_grows_several_trees_on_the_rows_it_is_sent(spark):
+    df = spark.range(200).select(F.col("id").alias("a"), (F.col("id") % 9).alias("y"))
+    model = TR.fit_regressor(df, ["a"], "y", "forest", numTrees=60)
+    assert model.trees.count() == 60 and len(model.trees.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
