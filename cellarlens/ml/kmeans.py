@@ -1,7 +1,8 @@
-"""K-means segments on standardised features with MLlib.
+"""K-means segments on standardised features.
 
-MLlib's ``KMeans`` has no restarts, so each k is fitted with several seeds
-(concurrently, from driver threads) and the lowest-cost model is kept.  The
+K-means is run with several seeds for each number of clusters, and the run with the lowest inertia is kept.  MLlib
+chooses the first centres; after that all runs move their centres in the same passes over the rows, so that the
+number of passes is that of the slowest run and not the sum over all.  The
 silhouette uses Euclidean distance on a seeded sample of bounded size: the
 sample's points and labels are broadcast and every task scores its share of
 the sample against them in NumPy.
@@ -14,7 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ def assemble(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 #: Rows that one task handles in each step of a fit.
 ROWS_PER_TASK = 50_000
+#: Rows whose distances are worked out together.
+ROWS_AT_ONCE = 10_000
 
 
 def in_few_parts(data: DataFrame) -> DataFrame:
@@ -40,14 +44,64 @@ def in_few_parts(data: DataFrame) -> DataFrame:
     return data.repartition(max(1, -(-data.count() // ROWS_PER_TASK))).cache()
 
 
-def best_of(data: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 300) -> KMeansModel:
-    """Fit one k with several seeds and keep the lowest inertia."""
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-4,
-                      initMode="k-means||", featuresCol="features").fit(data)
-    with ThreadPoolExecutor(max_workers=min(len(seeds), 8)) as pool:
-        models = list(pool.map(fit, seeds))
-    return min(models, key=lambda m: m.summary.trainingCost)
+def _sums(block: np.ndarray, runs: dict) -> dict:
+    """For each run's centres: the rows nearest to each, as their number and sums, and the rows' squared distances in all."""
+    found = {}
+    for run, centres in runs.items():
+        counts, sums, inertia = np.zeros(len(centres)), np.zeros(centres.shape), 0.0
+        for start in range(0, len(block), ROWS_AT_ONCE):
+            x = block[start:start + ROWS_AT_ONCE]
+            distance = np.stack([((x - centre) ** 2).sum(axis=1) for centre in centres])
+            nearest = distance.argmin(axis=0)
+            inertia += distance[nearest, np.arange(len(x))].sum()
+            counts += np.bincount(nearest, minlength=len(centres))
+            sums += np.stack([np.bincount(nearest, values, len(centres)) for values in x.T], axis=1)
+        found[run] = (counts, sums, inertia)
+    return found
+
+
+def _added(one: dict, other: dict) -> dict:
+    return {run: tuple(a + b for a, b in zip(one[run], other[run])) for run in one}
+
+
+def best_of(data: DataFrame, columns: Sequence[str], ks: Sequence[int], seeds: Sequence[int], max_iter: int = 300,
+            tol: float = 1e-4) -> dict[int, tuple[np.ndarray, float]]:
+    """Centres and inertia of the best run for each of ``ks``; ``data`` has the ``columns`` and the vector ``features``."""
+    def first_centres(run: tuple[int, int]) -> np.ndarray:
+        k, seed = run
+        return np.array(KMeans(k=k, seed=seed, maxIter=1, initMode="k-means||", featuresCol="features").fit(data).clusterCenters())
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"x": [pdf.to_numpy(dtype=float).tobytes()]})
+
+    runs = [(k, seed) for k in ks for seed in seeds]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        centres = dict(zip(runs, pool.map(first_centres, runs)))
+    width, tasks = len(columns), min(-(-data.count() // ROWS_AT_ONCE), data.sparkSession.sparkContext.defaultParallelism)
+    # A pass of all runs is more work for a row than MLlib's steps, so it is dealt to more tasks.
+    blocks = data.select(*columns).mapInPandas(pack, "x binary").repartition(max(1, tasks)).rdd.map(
+        lambda row: np.frombuffer(row.x).reshape(-1, width)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def summed(some: dict) -> dict:
+        return blocks.map(lambda block: _sums(block, some)).treeReduce(_added)
+
+    moving = dict(centres)
+    for _ in range(max_iter - 1):
+        if not moving:
+            break
+        for run, (counts, sums, _) in summed(moving).items():
+            # A centre without rows stays where it is.
+            moved = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres[run])
+            if (((moved - centres[run]) ** 2).sum(axis=1) <= tol ** 2).all():
+                del moving[run]
+            else:
+                moving[run] = moved
+            centres[run] = moved
+    inertia = {run: float(found[2]) for run, found in summed(centres).items()}
+    blocks.unpersist()
+    best = {k: min(((k, seed) for seed in seeds), key=inertia.get) for k in ks}
+    return {k: (centres[run], inertia[run]) for k, run in best.items()}
 
 
 def silhouette(assigned: DataFrame, columns: Sequence[str], label: str,
@@ -89,18 +143,14 @@ def silhouette(assigned: DataFrame, columns: Sequence[str], label: str,
     return float(scored.agg(F.avg("s")).first()[0])
 
 
-def centre_order(model: KMeansModel, coordinate: int) -> dict[int, int]:
-    """Map MLlib cluster ids to ids ordered by one centre coordinate."""
-    centres = model.clusterCenters()
-    order = sorted(range(len(centres)), key=lambda i: (centres[i][coordinate], i))
-    return {old: new for new, old in enumerate(order)}
+def by_coordinate(centres: np.ndarray, coordinate: int) -> np.ndarray:
+    """The centres in the order of one coordinate."""
+    return centres[np.argsort(centres[:, coordinate], kind="stable")]
 
 
-def assign(model: KMeansModel, df: DataFrame, mapping: dict[int, int],
-           output: str = "cluster") -> DataFrame:
-    pred = model.setPredictionCol("_raw_cluster").transform(df)
-    expr = None
-    for old, new in mapping.items():
-        expr = (F.when(F.col("_raw_cluster") == old, F.lit(new)) if expr is None
-                else expr.when(F.col("_raw_cluster") == old, F.lit(new)))
-    return pred.withColumn(output, expr.cast("int")).drop("_raw_cluster")
+def assign(centres: np.ndarray, df: DataFrame, columns: Sequence[str], output: str = "cluster") -> DataFrame:
+    """Add the number of the nearest centre, counted from 0."""
+    distances = [sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(columns, centre)), F.lit(0.0)) for centre in centres]
+    df = df.withColumn("_distances", F.array(*distances))
+    nearest = F.array_position("_distances", F.array_min("_distances")) - 1
+    return df.withColumn(output, nearest.cast("int")).drop("_distances")

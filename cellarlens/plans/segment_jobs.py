@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeansModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,20 +33,17 @@ def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
 
     def write(folder: str) -> None:
         data = K.in_few_parts(K.assemble(feats.select(Z), Z))
-        rows = []
-        for k in KS:
-            model = K.best_of(data, k, SEEDS)
-            model.write().overwrite().save(f"{folder}/k={k}")
-            assigned = model.setPredictionCol("_c").transform(data)
-            sil = K.silhouette(assigned, Z, "_c", SAMPLE, SEED)
-            rows.append((k, float(model.summary.trainingCost), sil))
-        data.unpersist()
+        found = K.best_of(data, Z, KS, SEEDS)
+        rows = [(k, inertia, K.silhouette(K.assign(centres, data, Z, "_c"), Z, "_c", SAMPLE, SEED))
+                for k, (centres, inertia) in found.items()]
         best = max(s for _, _, s in rows)
         chosen = min(k for k, _, s in rows if s == best)
         table = spark.createDataFrame(
             [(k, i, s, k == chosen) for k, i, s in rows],
             "k int, inertia double, silhouette double, chosen boolean")
         B.save_table(table, folder, "sweep")
+        B.save_table(spark.createDataFrame([(k, centre.tolist()) for k, (centres, _) in found.items() for centre in centres],
+                                           "k int, centre array<double>"), folder, "centres")
 
     folder = B.published(spark, "kmeans", B.fingerprint(feats), [CLUSTER8, KS, SEEDS, SAMPLE, SEED], write)
     return B.load_table(spark, folder, "sweep"), folder
@@ -60,10 +57,10 @@ def segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelling row with its segment, numbered by centre margin."""
     sweep, folder = _sweep(spark, data_dir)
     k = sweep.where("chosen").first()["k"]
-    model = KMeansModel.load(f"{folder}/k={k}")
-    mapping = K.centre_order(model, CLUSTER8.index("ProfitMargin"))
-    data = K.assemble(_features(spark, data_dir), Z)
-    return K.assign(model, data, mapping).drop("features", *Z)
+    centres = np.array([row["centre"] for row in B.load_table(spark, folder, "centres").where(F.col("k") == k).collect()])
+    # The features' scaling keeps their order, so this is the order of the centres' margins.
+    ordered = K.by_coordinate(centres, CLUSTER8.index("ProfitMargin"))
+    return K.assign(ordered, _features(spark, data_dir), Z).drop(*Z)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
